@@ -75,14 +75,8 @@ def int_div(numerator: Column, denominator: int) -> Column:
 
 
 def millis_between(a: Column, b: Column) -> Column:
-    """a minus b in whole milliseconds, for wall-clock (TIMESTAMP_NTZ) values."""
-    return int_div(_micros(a) - _micros(b), 1000)
-
-
-def _micros(c: Column) -> Column:
-    """Microseconds of a TIMESTAMP_NTZ from 1970-01-01 00:00:00, zone-free."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, c)
+    """a minus b in whole milliseconds, the exact gap truncated toward zero."""
+    return F.timestamp_diff("MILLISECOND", b, a)
 
 
 def range_text(diff_ms: Column) -> Column:

@@ -6,10 +6,10 @@ key the row with the highest ``ts`` and replaces the stored row, a delete
 removes its keys (unknown keys change nothing). The result of a whole run of
 commits is computed in one pass instead of one job per commit:
 
-* every (key, commit) pair is first collapsed by a partial aggregation, so a
-  key's history is at most one row per commit however many rows it had;
-* a key's last replacing commit (upsert or delete) decides which of its rows
-  survive: the winning upsert row of that commit, plus rows inserted later.
+* a key's row after the run is the version its last commit wrote (the
+  highest ts within that commit), or nothing when that commit deleted it;
+* the delete report needs, per key and commit, only whether the key was
+  stored before and after, so a key's history is at most one row per commit.
 
 Tables are stored as Parquet partitioned by ``partition_path``; a write
 replaces only the partitions it touches.
@@ -25,39 +25,21 @@ VALUES = ["ts", "rider", "driver", "begin_lat", "begin_lon", "end_lat", "end_lon
 TABLE_COLUMNS = ["record_key", "partition_path", "commit_no"] + VALUES
 
 
-def upsert_winners(commits: DataFrame) -> DataFrame:
-    """Per key and upsert commit, the row with the highest ts (exact copies are one)."""
-    ups = commits.where(F.col("write_op") == "upsert")
-    order = F.struct("ts", *[F.col(c) for c in VALUES[1:]])
-    win = ups.groupBy(*KEY, "commit_no").agg(F.max_by(F.struct(*VALUES), order).alias("v"))
-    return win.select(*KEY, "commit_no", *[F.col(f"v.{c}").alias(c) for c in VALUES])
-
-
-def last_replacement(commits: DataFrame) -> DataFrame:
-    """Per key, the last commit that replaces or removes it (upsert or delete)."""
-    repl = commits.where(F.col("write_op").isin("upsert", "delete"))
-    return repl.groupBy(*KEY).agg(
-        F.max_by(F.struct("commit_no", "write_op"), "commit_no").alias("last")
-    ).select(*KEY, F.col("last.commit_no").alias("r_commit"), F.col("last.write_op").alias("r_op"))
-
-
 def apply_commits(commits: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Rows stored after applying ``commits`` in order on top of ``base`` rows."""
-    inserts = commits.where(F.col("write_op") == "insert").select(*TABLE_COLUMNS)
+    """One row per key stored after applying ``commits`` in order on top of
+    ``base`` rows: the version written by the key's last commit (highest ts
+    within it), unless that commit deleted the key.
+
+    A single aggregation by key with partial aggregation before the shuffle,
+    so a key written in every commit never gathers its rows in one task."""
+    rows = commits.select(*TABLE_COLUMNS, "write_op", F.col("commit_no").alias("_seq"))
     if base is not None:
-        inserts = base.select(*TABLE_COLUMNS).withColumn("commit_no_seq", F.lit(None).cast("bigint")).unionByName(
-            inserts.withColumn("commit_no_seq", F.col("commit_no"))
-        )
-    else:
-        inserts = inserts.withColumn("commit_no_seq", F.col("commit_no"))
-    last = last_replacement(commits)
-    kept_inserts = inserts.join(last, KEY, "left").where(
-        F.col("r_commit").isNull() | (F.coalesce(F.col("commit_no_seq"), F.lit(-1)) > F.col("r_commit"))
-    )
-    winners = upsert_winners(commits).join(
-        last.where(F.col("r_op") == "upsert"), KEY
-    ).where(F.col("commit_no") == F.col("r_commit"))
-    return kept_inserts.select(*TABLE_COLUMNS).unionByName(winners.select(*TABLE_COLUMNS))
+        old = base.select(*TABLE_COLUMNS).withColumn("write_op", F.lit("insert"))
+        rows = rows.unionByName(old.withColumn("_seq", F.lit(None).cast("bigint")))
+    order = F.struct(F.coalesce("_seq", F.lit(-1)), "ts", *[F.col(c) for c in VALUES[1:]])
+    last = rows.groupBy(*KEY).agg(F.max_by(F.struct("write_op", "commit_no", *VALUES), order).alias("v"))
+    kept = last.where(F.col("v.write_op") != "delete")
+    return kept.select(*KEY, "v.commit_no", *[F.col(f"v.{c}").alias(c) for c in VALUES])
 
 
 def key_history(commits: DataFrame) -> DataFrame:

@@ -119,3 +119,48 @@ def stamp_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) ->
     """Every row of one write stamped with the same data_update_time text."""
     o = _orders(spark, tables)
     return o.select("order_id", F.lit(stamp_text(as_of)).alias("data_update_time"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+EXPORT_DATES_SQL = """
+SELECT order_id, strftime(create_time, '%Y%m%d') AS day_key, strftime(create_time, '%Y%m') AS month_key,
+       strftime(create_time, '%Y-%m-%d') AS web_date, strftime(create_time, '%Y年%m月%d日') AS cn_date,
+       strftime(create_time, '%Y年%m月%d日%H:%M:%S') AS cn_datetime, strftime(create_time, '%m月%d日%H:%M') AS sms_time,
+       CASE WHEN regexp_full_match(coalesce(pay_time, ''), '[0-9]{13}')
+            THEN strftime(make_timestamp(CAST(pay_time AS BIGINT) * 1000), '%Y年%m月%d日') ELSE '' END AS pay_cn
+FROM pay_orders
+"""
+
+SHIFTED_DATES_SQL = """
+SELECT order_id, create_time + INTERVAL 1 HOUR AS plus_1h, create_time + INTERVAL 30 MINUTE AS plus_30m,
+       create_time + INTERVAL 45 SECOND AS plus_45s, create_time + INTERVAL 86400 SECOND AS plus_1d,
+       create_time - INTERVAL 86400 SECOND AS minus_1d,
+       strftime(CAST(create_time AS DATE) + 1, '%Y%m%d') AS next_day,
+       strftime(CAST(create_time AS DATE) - 1, '%Y%m%d') AS prev_day,
+       CAST(date_trunc('month', create_time) AS TIMESTAMP) AS month_start
+FROM pay_orders
+"""
+
+GAPS_SQL = """
+WITH g AS (SELECT order_id, CAST(trunc((epoch_us(update_time) - epoch_us(create_time)) / 1000.0) AS BIGINT) AS diff_ms
+           FROM pay_orders)
+SELECT order_id, diff_ms, CAST(trunc(diff_ms / 1000) AS BIGINT) AS diff_s,
+       CAST(trunc(diff_ms / 60000) AS BIGINT) AS diff_min, CAST(trunc(diff_ms / 86400000) AS BIGINT) AS diff_day,
+       CASE WHEN diff_ms < 0 THEN '0天0小时0分钟'
+            ELSE CAST(diff_ms // 86400000 AS VARCHAR) || '天' || CAST((diff_ms % 86400000) // 3600000 AS VARCHAR) || '小时'
+                 || CAST((diff_ms % 3600000) // 60000 AS VARCHAR) || '分钟' END AS range_text
+FROM g
+"""
+
+RENDERED_EPOCH_SQL = """
+SELECT order_id, pay_time,
+       CASE WHEN regexp_full_match(coalesce(pay_time, ''), '[0-9]{13}')
+            THEN strftime(make_timestamp(CAST(pay_time AS BIGINT) * 1000), '%Y-%m-%d %H:%M:%S') ELSE pay_time END
+       AS pay_time_rendered
+FROM pay_orders
+"""
+
+STAMPED_SQL = """
+SELECT order_id, '2024-03-08 00:00:00' AS data_update_time FROM pay_orders
+"""

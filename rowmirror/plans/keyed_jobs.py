@@ -58,3 +58,37 @@ def bucket_table(spark: SparkSession, tables: str, buckets: int = 16) -> DataFra
     path = f"{run_folder(spark, 'bucket_table')}/pay_orders"
     bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
     return spark.read.parquet(path).select("order_id", F.col("bucket").cast("int").alias("bucket"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+INSERTED_ROWS_SQL = """
+SELECT record_key, partition_path, commit_no, ts, rider, driver, begin_lat, begin_lon, end_lat, end_lon, fare
+FROM trip_commits WHERE write_op = 'insert'
+"""
+
+_LAST_WRITE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_key, partition_path
+                               ORDER BY commit_no DESC, ts DESC, rider DESC, driver DESC, begin_lat DESC,
+                                        begin_lon DESC, end_lat DESC, end_lon DESC, fare DESC) AS rn
+  FROM trip_commits WHERE write_op IN ({ops}))
+SELECT record_key, partition_path, commit_no, ts, rider, driver, begin_lat, begin_lon, end_lat, end_lon, fare
+FROM ranked WHERE rn = 1 AND write_op <> 'delete'
+"""
+
+LATEST_VERSIONS_SQL = _LAST_WRITE_SQL.format(ops="'insert', 'upsert', 'delete'")
+UPSERTED_VERSIONS_SQL = _LAST_WRITE_SQL.format(ops="'insert', 'upsert'")
+
+DELETE_COMMITS_SQL = """
+WITH k AS (SELECT record_key, partition_path, commit_no, max(write_op) AS write_op FROM trip_commits GROUP BY ALL),
+h AS (SELECT *, write_op <> 'delete' AS after,
+             coalesce(lag(write_op <> 'delete') OVER (PARTITION BY record_key, partition_path ORDER BY commit_no), false)
+             AS before
+      FROM k),
+c AS (SELECT commit_no, max(write_op) AS op, count(*) AS listed, count(*) FILTER (WHERE before AND NOT after) AS removed,
+             sum(CAST(after AS INTEGER) - CAST(before AS INTEGER)) AS delta
+      FROM h GROUP BY commit_no),
+r AS (SELECT *, sum(delta) OVER (ORDER BY commit_no) AS remaining FROM c)
+SELECT commit_no, listed, removed, CAST(remaining AS BIGINT) AS remaining FROM r WHERE op = 'delete'
+"""

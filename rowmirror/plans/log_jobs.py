@@ -34,6 +34,14 @@ def _as_of_ms(as_of: dt.datetime) -> int:
 # ---------------------------------------------------------------- listings
 
 
+def dedupe_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct landed message: smallest offset, first landing, copies."""
+    from rowmirror.operators.messages import dedupe_messages as distinct_messages
+    from rowmirror.sources.tables import read_messages
+
+    return distinct_messages(read_messages(spark, tables))
+
+
 def decode_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Database, table, operation, images and log position of every distinct row event."""
     return ChangeLog(spark, tables).rows.select(*DECODED_COLUMNS)
@@ -358,3 +366,70 @@ def unknown_fields(spark: SparkSession, tables: str) -> DataFrame:
         "target", "field", "events",
         F.col("f.file_no").alias("first_file_no"), F.col("f.pos").alias("first_pos"), F.col("f.row").alias("first_row"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a job's result over the same tables, registered as
+# views under their names; tests compare the jobs with them.
+
+DISTINCT_MESSAGES_SQL = """
+SELECT min(msg_offset) AS msg_offset, min(captured_at) AS first_captured_at, count(*) AS copies, value
+FROM binlog_messages WHERE value IS NOT NULL GROUP BY value
+"""
+
+CATALOG_COLUMNS_SQL = """
+SELECT c.table_schema, c.table_name, t.table_type, c.column_name, c.ordinal_position, c.data_type,
+       c.column_type, c.column_key, c.column_comment
+FROM src_columns c JOIN src_tables t ON c.table_schema = t.table_schema AND c.table_name = t.table_name
+"""
+
+CATALOG_TYPES_SQL = """
+SELECT c.table_schema, c.table_name, lower(c.column_name) AS name, c.ordinal_position,
+       CASE WHEN upper(c.data_type) IN ('TINYINT','SMALLINT','MEDIUMINT','INT','INTEGER') THEN 'int'
+            WHEN upper(c.data_type) IN ('BIGINT','NUMERIC','REAL') THEN 'bigint'
+            WHEN upper(c.data_type) = 'FLOAT' THEN 'float'
+            WHEN upper(c.data_type) IN ('DOUBLE','DECIMAL') THEN 'double'
+            WHEN upper(c.data_type) IN ('BIT','BOOLEAN') THEN 'boolean' ELSE 'string' END AS type,
+       c.column_key = 'PRI' AS is_key,
+       CASE WHEN c.column_comment = '' THEN lower(c.column_name) ELSE lower(c.column_comment) END AS comment
+FROM src_columns c JOIN src_tables t ON c.table_schema = t.table_schema AND c.table_name = t.table_name
+WHERE t.table_type = 'BASE TABLE'
+"""
+
+INVALID_TARGETS_SQL = """
+WITH b AS (
+  SELECT c.table_schema, c.table_name, lower(c.table_schema) || '_' || lower(c.table_name) AS target,
+         bool_or(c.column_key = 'PRI') AS has_key
+  FROM src_columns c JOIN src_tables t ON c.table_schema = t.table_schema AND c.table_name = t.table_name
+  WHERE t.table_type = 'BASE TABLE' GROUP BY 1, 2, 3),
+s AS (SELECT target, count(*) AS n FROM b GROUP BY target)
+SELECT table_schema, table_name, target, 'no_key' AS reason FROM b WHERE NOT has_key
+UNION ALL
+SELECT b.table_schema, b.table_name, b.target, 'collision' FROM b JOIN s ON b.target = s.target WHERE s.n > 1
+"""
+
+_ROW_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT value FROM binlog_messages WHERE value IS NOT NULL),
+p AS (SELECT value, CAST(value AS JSON) AS j FROM d WHERE json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'),
+e AS (
+  SELECT j, CASE WHEN list_contains(json_keys(j), 'historyRecord') THEN 'schema'
+                 WHEN list_contains(json_keys(j), 'op') THEN 'row' ELSE 'other' END AS kind,
+         j ->> '$.source.db' AS db, j ->> '$.source.table' AS tbl, j ->> '$.op' AS op,
+         TRY_CAST(string_split(j ->> '$.source.file', '.')[-1] AS BIGINT) AS file_no,
+         CAST(j ->> '$.source.pos' AS BIGINT) AS pos, CAST(j ->> '$.source.row' AS INTEGER) AS "row",
+         CAST(j ->> '$.source.ts_ms' AS BIGINT) AS src_ts_ms, CAST(j ->> '$.ts_ms' AS BIGINT) AS ts_ms,
+         j ->> '$.source.snapshot' AS snapshot
+  FROM p)
+"""
+
+MESSAGE_KINDS_SQL = _ROW_EVENTS_SQL + """
+SELECT kind, db, tbl, file_no, pos, "row",
+       CASE WHEN kind = 'schema' THEN json_extract_string(j ->> '$.historyRecord', '$.ddl') END AS ddl
+FROM e
+"""
+
+CHANGE_MIX_SQL = _ROW_EVENTS_SQL + """
+SELECT CASE WHEN db IS NULL OR tbl IS NULL THEN NULL ELSE lower(db) || '_' || lower(tbl) END AS target,
+       op, CAST(make_timestamp(src_ts_ms * 1000) AS DATE) AS day, count(*) AS events
+FROM e WHERE kind = 'row' GROUP BY ALL
+"""
