@@ -39,12 +39,14 @@ def safe_lower(image):
 
 def check_images(events: DataFrame, schema: DataFrame) -> DataFrame:
     """Routed events with ``image`` (lower-cased after image), ``before_image``
+    (``schema`` is an evolved schema or its :func:`schema_maps`)
     (lower-cased before image) and ``reason``, NULL for accepted images.
 
     Checks run in this order and the first failure names the row: two fields
     sharing a lower-cased name, a field the target lacks, a NULL or absent key
     column, a value that does not convert to its column's type."""
-    maps = broadcast_if_small(schema_maps(schema))
+    maps = schema if "types" in schema.columns else schema_maps(schema)
+    maps = broadcast_if_small(maps)
     joined = events.join(maps, "target", "left")
     after = F.col("after")
     image = safe_lower(after)

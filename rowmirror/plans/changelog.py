@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rowmirror.operators import catalog as cat
 from rowmirror.operators import ddl
-from rowmirror.operators.conform import check_images
+from rowmirror.operators.conform import check_images, schema_maps
+from rowmirror.operators.keys import key_names
 from rowmirror.operators.joins import materialize_small
 from rowmirror.operators.merge import TargetSpec, specs_from_schema
 from rowmirror.operators.messages import decode_messages, dedupe_messages, row_events, schema_events
@@ -103,9 +104,17 @@ class ChangeLog:
     def unmatched(self) -> DataFrame:
         return unmatched_changes(self.rows, self.registry)
 
+    @cached_property
+    def schema_maps(self) -> DataFrame:
+        return materialize_small(schema_maps(self.evolved))
+
+    @cached_property
+    def key_names(self) -> DataFrame:
+        return materialize_small(key_names(self.registered))
+
     @cached_property
     def checked(self) -> DataFrame:
-        return check_images(self.routed, self.evolved)
+        return check_images(self.routed, self.schema_maps)
 
     @cached_property
     def all_specs(self) -> dict[str, TargetSpec]:

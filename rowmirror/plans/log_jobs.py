@@ -122,6 +122,14 @@ def reject_rows(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_messages(ChangeLog(spark, tables))
 
 
+def audit_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What was done with every landed message, summarised per target and
+    action; one audit record per distinct message is appended to an audit table."""
+    from rowmirror.operators.quarantine import audit_summary
+
+    return audit_summary(ChangeLog(spark, tables))
+
+
 # ------------------------------------------------------------- catalog
 
 
@@ -177,10 +185,10 @@ def schema_versions(spark: SparkSession, tables: str) -> DataFrame:
 # -------------------------------------------------------------- reports
 
 
-def _keyed(log: ChangeLog, ops: list[str]) -> DataFrame:
-    """Routed events of ``ops`` with their key text; NULL keys dropped."""
-    events = log.routed.where(F.col("op").isin(*ops))
-    keyed = event_key(events, log.registered)
+def _keyed(log: ChangeLog, ops: list[str] | None) -> DataFrame:
+    """Routed events of ``ops`` (all when None) with their key text; NULL keys dropped."""
+    events = log.routed if ops is None else log.routed.where(F.col("op").isin(*ops))
+    keyed = event_key(events, log.key_names)
     return keyed.where(F.col("key").isNotNull())
 
 
@@ -301,7 +309,7 @@ def age_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> Da
 
 def out_of_order_events(spark: SparkSession, tables: str) -> DataFrame:
     """Per table, events that landed after a later change to the same row."""
-    keyed = _keyed(ChangeLog(spark, tables), ["c", "u", "d", "r"])
+    keyed = _keyed(ChangeLog(spark, tables), None)
     flagged = out_of_order_flags(keyed)
     per_key = flagged.groupBy("target", "key").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("late").alias("out_of_order")
