@@ -68,7 +68,12 @@ class ChangeLog:
 
     @cached_property
     def schema_events(self) -> DataFrame:
-        return schema_events(self.decoded)
+        # Every schema message contains the text historyRecord, so only those
+        # messages are de-duplicated and decoded here; the field test on the
+        # decoded object then decides. Schema events are few, so this stays
+        # small however large the log is.
+        candidates = self.messages.where(F.col("value").contains("historyRecord"))
+        return schema_events(decode_messages(dedupe_messages(candidates)))
 
     @cached_property
     def catalog(self) -> DataFrame:
