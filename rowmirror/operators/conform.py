@@ -45,8 +45,7 @@ def check_images(events: DataFrame, schema: DataFrame) -> DataFrame:
     Checks run in this order and the first failure names the row: two fields
     sharing a lower-cased name, a field the target lacks, a NULL or absent key
     column, a value that does not convert to its column's type."""
-    maps = schema if "types" in schema.columns else schema_maps(schema)
-    maps = broadcast_if_small(maps)
+    maps = broadcast_if_small(schema) if "types" in schema.columns else broadcast_if_small(schema_maps(schema))
     joined = events.join(maps, "target", "left")
     after = F.col("after")
     image = safe_lower(after)

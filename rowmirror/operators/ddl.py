@@ -75,7 +75,7 @@ def added_columns(classified: DataFrame, known: DataFrame) -> DataFrame:
         F.col("column.length").alias("length"),
         F.col("column.position").alias("position"),
     )
-    new = listed.join(known.select("target", "name"), ["target", "name"], "left_anti")
+    new = listed.join(F.broadcast(known.select("target", "name")), ["target", "name"], "left_anti")
     first = new.groupBy("target", "name").agg(
         F.min_by(
             F.struct("file_no", "pos", "row", "type_name", "length", "position"),
@@ -132,7 +132,7 @@ def evolve_table(registered: DataFrame, added_typed: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("g"), F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"),
                  F.lit(0).alias("c"), F.lit(0).alias("d")).alias("o"),
     )
-    added = added_typed.join(targets, "target").select(
+    added = added_typed.join(F.broadcast(targets), "target").select(
         "target",
         "name",
         "type",

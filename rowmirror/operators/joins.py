@@ -14,18 +14,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Hint a broadcast only after counting the side; beyond the bound the
     join stays a shuffle join (which AQE may still convert at run time). A
     local relation was already bounded when it was collected."""
-    if df.isLocal() or df.limit(max_rows + 1).count() <= max_rows:
+    if getattr(df, "_bounded", False) or df.isLocal() or df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def bounded(df: DataFrame) -> DataFrame:
+    """Mark ``df`` as known to be within the broadcast bound."""
+    df._bounded = True
+    return df
+
+
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Compute a metadata table once and keep it as a local relation, so later
     joins broadcast it without recomputing its lineage. Tables over the bound
     are checkpointed instead and joined by shuffle."""
-    if df.isLocal():
-        return F.broadcast(df)
+    if getattr(df, "_bounded", False) or df.isLocal():
+        return bounded(F.broadcast(df))
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+        return bounded(F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)))
     return df.checkpoint()

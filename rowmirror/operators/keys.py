@@ -29,8 +29,7 @@ def event_key(events: DataFrame, registered: DataFrame) -> DataFrame:
     registered targets, or their :func:`key_names`): the key columns' value text joined with '|', read
     from the after image (the before image for deletes); NULL when a part is
     NULL or absent."""
-    names = registered if "key_names" in registered.columns else key_names(registered)
-    names = broadcast_if_small(names)
+    names = broadcast_if_small(registered) if "key_names" in registered.columns else broadcast_if_small(key_names(registered))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     joined = events.join(names, "target", "left")
     parts = F.transform(F.col("key_names"), lambda k: field_ci(image, k))

@@ -16,7 +16,7 @@ def with_target(events: DataFrame) -> DataFrame:
 
 
 def _tagged(events: DataFrame, reg: DataFrame) -> DataFrame:
-    small = broadcast_if_small(reg.select("target", "status"))
+    small = broadcast_if_small(reg).select("target", "status")
     return with_target(events).join(small, "target", "left")
 
 
