@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowmirror.functions import dates as D
 
 
+# made-up date texts, valid and invalid
 @pytest.mark.parametrize(
     "text,want",
     [

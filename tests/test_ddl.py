@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmirror.operators.ddl import ddl_kind
 
+# made-up DDL statements covering each kind
 CASES = [
     ("ALTER TABLE t_member ADD COLUMN vip_level int(11) DEFAULT NULL", "add_column"),
     ("alter table t_pay_order\tadd  (risk_level tinyint(4),\n   risk_tag varchar(64))", "add_column"),

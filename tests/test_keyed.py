@@ -14,7 +14,7 @@ def trip(commit, op, key, ts, fare=1.0):
 
 
 def sequential(rows):
-    """Reference: apply commits one at a time to a dictionary keyed by record key."""
+    """Brute force: apply commits one at a time to a dictionary keyed by record key."""
     table = {}
     report = []
     for commit in sorted({r[0] for r in rows}):

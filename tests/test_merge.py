@@ -16,7 +16,7 @@ SCHEMA = (
 
 
 def replay(events, on_delete):
-    """Reference: apply events one by one in log order to a dictionary."""
+    """Brute force: apply events one by one in log order to a dictionary."""
     state = {}
     order = sorted(events, key=lambda e: (0 if e[0] == "r" else 1, e[1], e[2], e[3]))
     for op, _f, _p, _r, action, image, before in order:

@@ -44,6 +44,7 @@ def test_alter_rules(spark):
     assert all(r["c"] == r["core"] and r["got"] == r["want"] for r in got), got
 
 
+# made-up image values and column names
 @pytest.mark.parametrize(
     "text,typ,name,want",
     [
