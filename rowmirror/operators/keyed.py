@@ -62,6 +62,7 @@ def delete_report(commits: DataFrame) -> DataFrame:
         F.count_if(F.col("stored_before") & ~F.col("stored_after")).alias("removed"),
         F.max("write_op").alias("write_op"),
     )
+    # One row per commit here, so a running total over all commits is small.
     running = Window.orderBy("commit_no").rowsBetween(Window.unboundedPreceding, 0)
     totals = per_commit.withColumn("remaining", F.sum("delta").over(running))
     return totals.where(F.col("write_op") == "delete").select(
