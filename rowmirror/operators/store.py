@@ -1,8 +1,8 @@
 """Mirror tables on shared storage.
 
 A mirror root folder holds one Parquet table per target (partitioned by key
-bucket) and, under ``_definitions``, one small table per target with its
-column list, key and comments. The definitions are the durable schema: they
+bucket) and, under ``_definitions``, a small table partitioned by target with
+each mirror's column list, key and comments. The definitions are the durable schema: they
 survive restarts and are what schema evolution appends to. Each mirror is
 also registered in the Spark catalog with its comments and key.
 """
@@ -36,8 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def definitions_path(root: str) -> str:
+    return f"{root}/_definitions"
+
+
 def definition_path(root: str, target: str) -> str:
-    return f"{root}/_definitions/{target}"
+    return f"{definitions_path(root)}/target={target}"
 
 
 def mirror_exists(spark: SparkSession, root: str, target: str) -> bool:
@@ -52,18 +56,32 @@ def definition_rows(spec: TargetSpec) -> list[tuple]:
     ]
 
 
+def write_definitions(spark: SparkSession, specs: list[TargetSpec], root: str) -> None:
+    """Persist mirror column lists in one write, one partition per target;
+    only the targets written are replaced."""
+    if not specs:
+        return
+    df = spark.createDataFrame([r for s in specs for r in definition_rows(s)], DEFINITION)
+    (
+        df.repartition("target")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("target")
+        .parquet(definitions_path(root))
+    )
+
+
 def write_definition(spark: SparkSession, spec: TargetSpec, root: str) -> None:
-    """Persist a mirror's column list (replacing the previous one)."""
-    df = spark.createDataFrame(definition_rows(spec), DEFINITION)
-    df.coalesce(1).write.mode("overwrite").parquet(definition_path(root, spec.target))
+    """Persist one mirror's column list (replacing the previous one)."""
+    write_definitions(spark, [spec], root)
 
 
 def read_definitions(spark: SparkSession, root: str) -> DataFrame:
     """All persisted mirror definitions under ``root``."""
-    path = f"{root}/_definitions"
+    path = definitions_path(root)
     if not path_exists(spark, path):
         return spark.createDataFrame([], DEFINITION)
-    return spark.read.schema(DEFINITION).parquet(f"{path}/*")
+    return spark.read.schema(DEFINITION).parquet(path)
 
 
 def spec_from_definition(rows: list) -> TargetSpec:
@@ -101,6 +119,13 @@ def write_empty_mirror(spark: SparkSession, spec: TargetSpec, root: str) -> None
     register_table(spark, spec, root)
 
 
+def write_empty_mirrors(spark: SparkSession, specs: list[TargetSpec], root: str) -> None:
+    """Create (or replace) several mirrors with one definition write."""
+    write_definitions(spark, specs, root)
+    for spec in specs:
+        register_table(spark, spec, root)
+
+
 def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame, root: str, replace: bool = False) -> list[str]:
     """Create a mirror for every definition (target, columns, key, buckets);
     an existing one is replaced only when ``replace``. Returns created targets.
@@ -109,10 +134,11 @@ def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame,
     comments = {
         (r["target"], r["name"]): r["comment"] for r in registered.select("target", "name", "comment").collect()
     }
+    existing = {r["target"] for r in read_definitions(spark, root).select("target").distinct().collect()}
     created = []
     for d in defs.collect():
         target = d["target"]
-        if mirror_exists(spark, root, target) and not replace:
+        if target in existing and not replace:
             continue
         spec = TargetSpec(
             target=target,
@@ -121,6 +147,6 @@ def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame,
             buckets=d["buckets"],
             comments={c["name"]: comments.get((target, c["name"]), c["name"]) for c in d["columns"]},
         )
-        write_empty_mirror(spark, spec, root)
-        created.append(target)
-    return created
+        created.append(spec)
+    write_empty_mirrors(spark, created, root)
+    return [s.target for s in created]
