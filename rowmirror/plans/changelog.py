@@ -62,14 +62,23 @@ class ChangeLog:
         plan.sortWithinPartitions("kind", "target").write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def decode(self) -> ChangeLog:
+        """Decode (and with ``materialize``, write) the log now, so that schema
+        metadata computed afterwards reads the decoded log, not the raw one."""
+        if "decoded" not in self.__dict__:
+            self.__dict__["decoded"] = ChangeLog.decoded.func(self)
+        return self
+
     @cached_property
     def rows(self) -> DataFrame:
         return row_events(self.decoded)
 
     @cached_property
     def schema_events(self) -> DataFrame:
-        # Every schema message contains the text historyRecord, so only those
-        # messages are de-duplicated and decoded here; the field test on the
+        if "decoded" in self.__dict__:
+            return schema_events(self.decoded)
+        # Without a decoded log at hand, only messages containing the text
+        # historyRecord are de-duplicated and decoded; the field test on the
         # decoded object then decides. Schema events are few, so this stays
         # small however large the log is.
         candidates = self.messages.where(F.col("value").contains("historyRecord"))
@@ -119,7 +128,8 @@ class ChangeLog:
 
     @cached_property
     def checked(self) -> DataFrame:
-        return check_images(self.routed, self.schema_maps)
+        routed = self.routed
+        return check_images(routed, self.schema_maps)
 
     @cached_property
     def all_specs(self) -> dict[str, TargetSpec]:
