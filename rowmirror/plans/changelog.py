@@ -35,15 +35,20 @@ class ChangeLog:
         folder: str | None,
         messages: DataFrame | None = None,
         materialize: bool = True,
+        dedupe: bool = True,
     ):
         """``messages`` replaces the landed table (a stream batch, say); with
         ``materialize`` the decoded log is written once as a Parquet table in
         a run folder and every later step reads it with column pruning and
-        pushed filters, instead of re-parsing JSON in each job."""
+        pushed filters, instead of re-parsing JSON in each job. Without
+        ``dedupe`` every landed copy is decoded and no shuffle of message
+        text happens: right for mirrors, whose merge is unchanged by exact
+        copies, but not for jobs that count messages."""
         self.spark = spark
         self.folder = folder
         self._messages = messages
         self.materialize = materialize
+        self.dedupe = dedupe
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -51,7 +56,16 @@ class ChangeLog:
 
     @cached_property
     def distinct(self) -> DataFrame:
-        return dedupe_messages(self.messages)
+        if self.dedupe:
+            return dedupe_messages(self.messages)
+        messages = self.messages
+        cores = self.spark.sparkContext.defaultParallelism
+        if not messages.isStreaming and messages.rdd.getNumPartitions() < cores:
+            # Too few input splits to keep every core busy decoding.
+            messages = messages.repartition(cores)
+        return messages.where(F.col("value").isNotNull()).select(
+            "msg_offset", F.col("captured_at").alias("first_captured_at"), F.lit(1).cast("bigint").alias("copies"), "value"
+        )
 
     @cached_property
     def decoded(self) -> DataFrame:
