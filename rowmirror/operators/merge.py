@@ -2,7 +2,7 @@
 
 Each event sets only the fields its image carries, so a mirror column takes
 the value of the latest event (in apply order) that carried it. That is one
-``max_by(value, order)`` per column over the events of a key, which Spark
+``max(struct(order, value))`` per column over the events of a key, which Spark
 aggregates partially before the shuffle: a hot key is combined map-side and
 never collected into one task, and no window sorts a whole key.
 
@@ -122,20 +122,25 @@ def state_columns(spec: TargetSpec, groups: tuple[str, ...] = ()) -> list[str]:
 
 def merge_rows(rows: DataFrame, spec: TargetSpec, groups: tuple[str, ...] = ()) -> DataFrame:
     """Collapse merge-form rows (events and stored state) to one state row per key."""
+    # One max per column over (order, value): the latest setting event wins,
+    # and the result carries the order it was set at.
     aggs = []
     for name, _ in spec.values:
-        aggs.append(F.max_by(F.col(name), F.col(at(name))).alias(name))
-        aggs.append(F.max(F.col(at(name))).alias(at(name)))
+        setting = F.struct(F.col(at(name)).alias("o"), F.col(name).alias("v"))
+        aggs.append(F.max(F.when(F.col(at(name)).isNotNull(), setting)).alias(f"_set_{name}"))
     aggs += [
-        F.max(ORDER).alias(ORDER),
-        F.max_by(F.col(DELETED), F.col(ORDER)).alias(DELETED),
+        F.max(F.struct(F.col(ORDER).alias("o"), F.col(DELETED).alias("d"))).alias("_last"),
         F.max(TOUCHED).alias(TOUCHED),
         F.max(AUDIT_COLUMN).alias("_old_stamp"),
         F.max(F.when(F.col(TOUCHED), F.col(AUDIT_COLUMN))).alias("_new_stamp"),
     ]
     merged = rows.groupBy(*groups, *spec.key).agg(*aggs)
     stamp = F.when(F.col(TOUCHED), F.col("_new_stamp")).otherwise(F.col("_old_stamp"))
-    return merged.withColumn(AUDIT_COLUMN, stamp).select(*state_columns(spec, groups))
+    cols = [F.col(c) for c in (*groups, *spec.key)]
+    for name, _ in spec.values:
+        cols += [F.col(f"_set_{name}.v").alias(name), F.col(f"_set_{name}.o").alias(at(name))]
+    cols += [F.col("_last.o").alias(ORDER), F.col("_last.d").alias(DELETED), stamp.alias(AUDIT_COLUMN)]
+    return merged.select(*cols)
 
 
 def stored_rows(state: DataFrame, spec: TargetSpec) -> DataFrame:
