@@ -10,7 +10,6 @@ also registered in the Spark catalog with its comments and key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowmirror.functions.typing import SPARK_TYPES
