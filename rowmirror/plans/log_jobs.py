@@ -297,6 +297,31 @@ def table_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF
     )
 
 
+def freshness_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Staleness of each mirrored table at the end of every UTC hour from its
+    first change to the last change of the log: the newest commit so far and
+    the seconds since it.
+
+    The hourly grid has one row per table and hour, so the running maximum
+    over it is bounded by the log's time span, not by its size."""
+    routed = ChangeLog(spark, tables).routed.where(F.col("snapshot") == "false")
+    hour_of = F.floor(F.col("src_ts_ms") / F.lit(3_600_000)).cast("bigint")
+    hourly = routed.groupBy("target", hour_of.alias("h")).agg(F.max("src_ts_ms").alias("last_ms"))
+    spans = hourly.groupBy("target").agg(F.min("h").alias("first_h"), F.max("h").alias("last_h"))
+    spans = spans.withColumn("end_h", F.max("last_h").over(Window.partitionBy()))
+    grid = spans.select("target", F.explode(F.sequence("first_h", "end_h")).alias("h"))
+    so_far = Window.partitionBy("target").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(hourly, ["target", "h"], "left").withColumn("newest", F.max("last_ms").over(so_far))
+    stale = ((F.col("h") + 1) * F.lit(3_600_000) - F.col("newest")) / F.lit(1000)
+    return filled.select(
+        "target",
+        F.timestamp_millis(F.col("h") * F.lit(3_600_000)).alias("hour"),
+        F.timestamp_millis("newest").alias("last_commit"),
+        stale.cast("bigint").alias("stale_seconds"),
+        (stale.cast("bigint") > 3600).alias("stale"),
+    )
+
+
 def age_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Change events counted by age label against ``as_of``."""
     from rowmirror.functions.dates import age_label

@@ -1,6 +1,7 @@
 """Report jobs against a brute-force replay of the log in plain Python
 (json module for decoding, dictionaries for grouping)."""
 
+import datetime as dt
 import json
 import os
 from collections import defaultdict
@@ -32,6 +33,7 @@ def load(folder):
         events.append({
             "offset": offset, "op": obj.get("op"), "before": obj.get("before"), "after": obj.get("after"),
             "target": None if db is None or tbl is None else f"{db.lower()}_{tbl.lower()}",
+            "src_ts": src.get("ts_ms"), "snapshot": src.get("snapshot"),
             "pos": (int(f.rsplit(".", 1)[1]) if f else None, src.get("pos"), src.get("row")),
         })
     cols = pq.read_table(os.path.join(folder, "src_columns.parquet")).to_pylist()
@@ -163,3 +165,25 @@ def test_field_presence_and_unknown_fields(spark, folder):
     want_unknown = {(t, f, n, *first[(t, f)]) for (t, f), n in unknown.items()}
     got_unknown = {tuple(r) for r in log_jobs.unknown_fields(spark, folder).collect()}
     assert got_unknown == want_unknown
+
+
+def test_freshness_by_hour(spark, folder):
+    routed, _ = load(folder)
+    commits = {}
+    for e in routed:
+        if e["snapshot"] == "false" and e["src_ts"] is not None:
+            commits.setdefault(e["target"], []).append(e["src_ts"])
+    hour = 3_600_000
+    end = max(ts for tss in commits.values() for ts in tss) // hour
+    want = set()
+    for target, tss in commits.items():
+        for h in range(min(tss) // hour, end + 1):
+            newest = max(ts for ts in tss if ts // hour <= h)
+            stale = ((h + 1) * hour - newest) // 1000
+            want.add((target, h * hour, newest, stale, stale > 3600))
+    got = {
+        (r["target"], int(r["hour"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
+         int(r["last_commit"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r["stale_seconds"], r["stale"])
+        for r in log_jobs.freshness_by_hour(spark, folder).collect()
+    }
+    assert got == want
