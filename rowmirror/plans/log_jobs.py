@@ -12,16 +12,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowmirror.functions.dates import age_label
+from rowmirror.functions.typing import SPARK_TYPES, convert_value, epoch_ms_to_local
 from rowmirror.operators import catalog as cat
 from rowmirror.operators import ddl
+from rowmirror.operators.catalog import AUDIT_COLUMN
 from rowmirror.operators.keys import event_key
-from rowmirror.operators.messages import DECODED_COLUMNS, split_events as split_kinds
+from rowmirror.operators.messages import DECODED_COLUMNS
+from rowmirror.operators.messages import dedupe_messages as distinct_messages
+from rowmirror.operators.messages import split_events as split_kinds
+from rowmirror.operators.quarantine import audit_summary, rejected_messages
 from rowmirror.operators.prefix import out_of_order_flags
 from rowmirror.operators.routing import filter_ops as expand_actions
 from rowmirror.operators.routing import select_tables as keep_tables
 from rowmirror.operators.routing import start_from as start_position
 from rowmirror.plans.changelog import ChangeLog
-from rowmirror.sources.tables import read_catalog
+from rowmirror.sources.tables import read_catalog, read_messages
 
 AS_OF = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
 EVENT_COLUMNS = ["target", "db", "tbl", "op", "file_no", "pos", "row"]
@@ -36,9 +42,6 @@ def _as_of_ms(as_of: dt.datetime) -> int:
 
 def dedupe_messages(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct landed message: smallest offset, first landing, copies."""
-    from rowmirror.operators.messages import dedupe_messages as distinct_messages
-    from rowmirror.sources.tables import read_messages
-
     return distinct_messages(read_messages(spark, tables))
 
 
@@ -96,8 +99,6 @@ ONBOARD = "merchant_db_t_merchant_onboard"
 def conform_rows(spark: SparkSession, tables: str, target: str = ONBOARD) -> DataFrame:
     """Accepted c, u and r images of the onboarding table converted to its
     columns, with the sorted names of columns the image lacks."""
-    from rowmirror.functions.typing import SPARK_TYPES, convert_value
-
     log = ChangeLog(spark, tables)
     spec = log.specs([target])[target]
     events = log.checked.where(
@@ -117,16 +118,12 @@ def conform_rows(spark: SparkSession, tables: str, target: str = ONBOARD) -> Dat
 def reject_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that cannot be decoded and images that cannot be converted to
     their target schema, each with a reason (also written to a quarantine table)."""
-    from rowmirror.operators.quarantine import rejected_messages
-
     return rejected_messages(ChangeLog(spark, tables))
 
 
 def audit_changes(spark: SparkSession, tables: str) -> DataFrame:
     """What was done with every landed message, summarised per target and
     action; one audit record per distinct message is appended to an audit table."""
-    from rowmirror.operators.quarantine import audit_summary
-
     return audit_summary(ChangeLog(spark, tables))
 
 
@@ -230,8 +227,6 @@ def change_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def _utc_day(ms):
     """UTC calendar date of epoch milliseconds, whatever the session zone."""
-    from rowmirror.functions.typing import epoch_ms_to_local
-
     return F.to_date(epoch_ms_to_local(ms))
 
 
@@ -324,8 +319,6 @@ def freshness_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def age_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Change events counted by age label against ``as_of``."""
-    from rowmirror.functions.dates import age_label
-
     rows = ChangeLog(spark, tables).rows.where(F.col("snapshot") == "false")
     age = F.floor((F.lit(_as_of_ms(as_of)) - F.col("src_ts_ms")) / F.lit(1000)).cast("bigint")
     labelled = rows.select(age_label(age, F.col("src_ts_ms")).alias("label"))
@@ -349,8 +342,6 @@ def out_of_order_events(spark: SparkSession, tables: str) -> DataFrame:
 def field_presence(spark: SparkSession, tables: str) -> DataFrame:
     """Per table and column, events whose image carries the field, carries it
     as null, or lacks it."""
-    from rowmirror.operators.catalog import AUDIT_COLUMN
-
     log = ChangeLog(spark, tables)
     events = log.routed.where(F.col("op").isin("c", "u", "r"))
     names = F.array_distinct(F.transform(F.map_keys("after"), lambda k: F.lower(k)))
