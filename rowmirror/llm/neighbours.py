@@ -152,14 +152,12 @@ def build_index(vectors: DataFrame, nearest: int, shard_rows: int = SHARD_ROWS)
         points = _lifted(_matrix(shard["vector"]))
         edges = pa.FixedSizeListArray.from_arrays(pa.array(build_graph(points).astype(np.int32).ravel()), WIDE).cast(pa.list_(pa.int32()))
         node = pa.array(np.arange(len(points), dtype=np.int32))
-        return pa.table([shard["dim"], shard["shard"], node, shard["vector"], shard["ids"], edges], INDEX_NAMES)
+        vectors, ids = (shard[name].cast(pa.list_(kind)) for name, kind in (("vector", pa.float64()), ("ids", pa.int64())))
+        return pa.table([shard["dim"], shard["shard"], node, vectors, ids, edges], ["dim", "shard", "node", "vector", "ids", "edges"])
 
     return kept(dealt.groupBy("dim", "shard").applyInArrow(build, INDEX))
 
 
-INDEX_NAMES = ["dim", "shard", "node", "vector", "ids", "edges"]
-
-
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.stack([np.asarray(x.values) for x in column])
 
