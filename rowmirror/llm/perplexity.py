@@ -63,15 +63,15 @@ def grams(pieces: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << WIDTH * ORDER, np.int64)
+    seen, times = np.zeros(0, np.int32), np.zeros(0, np.int64)
     for batch in batches:
         for _, pieces, data in slabs((text or b"" for text in batch["text"].to_pylist()), GAP):
-            seen, times = np.unique(grams(pieces, data), return_counts=True)
-            total[seen] += times
-    seen = np.flatnonzero(total)
+            new, count = np.unique(grams(pieces, data), return_counts=True)
+            both, place = np.unique(np.concatenate([seen, new]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, count]), len(both)).astype(np.int64)
+            seen = both
     for at in range(0, len(seen), 100_000):
-        part = seen[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part])], ["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(part[at : at + 100_000].astype(np.int64)) for part in (seen, times)], ["gram", "n"])
 
 
 def train(texts: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
