@@ -31,9 +31,11 @@ def deal_shards(records: DataFrame, shards: int, ranges: int = RANGES) -> DataFr
         return records.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}).limit(0)
     rate = ranges * SAMPLES_EACH / total
     draw = F.shiftrightunsigned(F.xxhash64("id", "key", F.lit("sample")), 11) / float(1 << 53)
-    quantiles = F.percentile_approx(key, [k / ranges for k in range(1, ranges)], ranges * 8)
+    shares = F.split(F.lit(",".join(str(k / ranges) for k in range(1, ranges))), ",").cast("array<double>")
+    # So accurate that it is exact for the sample, whatever the order of the rows.
+    quantiles = F.percentile_approx(key, shares, ranges * SAMPLES_EACH * 4)
     boundaries = records.filter(draw < F.col("size") * rate).agg(quantiles.alias("at")).first()["at"] or [0] * (ranges - 1)
-    placed = records.withColumn("range", _range_of(key, boundaries, ranges))
+    placed = kept(records.withColumn("range", _range_of(key, boundaries, ranges)))
 
     most = total / ranges * 2
     full = placed.groupBy("range").agg(F.sum("size").alias("held"))
@@ -54,6 +56,6 @@ def deal_shards(records: DataFrame, shards: int, ranges: int = RANGES) -> DataFr
 
 def _range_of(key: F.Column, boundaries: list[int], ranges: int) -> F.Column:
     """How many boundaries are at or below the key, by halving steps."""
-    at = F.array(*map(F.lit, boundaries)).cast("array<bigint>")
+    at = F.split(F.lit(",".join(map(str, boundaries))), ",").cast("array<bigint>")
     steps = F.array(*(F.lit(1 << b) for b in reversed(range(ranges.bit_length() - 1))))
     return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(at, low + step - 1) <= key, low + step).otherwise(low))
