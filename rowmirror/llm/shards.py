@@ -35,7 +35,8 @@ def deal_shards(records: DataFrame, shards: int, ranges: int = RANGES) -> DataFr
     # So accurate that it is exact for the sample, whatever the order of the rows.
     quantiles = F.percentile_approx(key, shares, ranges * SAMPLES_EACH * 4)
     boundaries = records.filter(draw < F.col("size") * rate).agg(quantiles.alias("at")).first()["at"] or [0] * (ranges - 1)
-    placed = kept(records.withColumn("range", _range_of(key, boundaries, ranges)))
+    # Exploded, as joins on a column that Spark knows to be computed get filters that fail.
+    placed = kept(records.select("*", F.explode(F.array(_range_of(key, boundaries, ranges))).alias("range")))
 
     most = total / ranges * 2
     full = placed.groupBy("range").agg(F.sum("size").alias("held"))
