@@ -25,8 +25,8 @@ SMS_TIME = "MM月dd日HH:mm"
 
 # Accepted text shapes: a dashed or slashed date with an optional hour,
 # minute, second and 1-3 fraction digits; or compact yyyyMMdd[HHmmss].
-DELIMITED = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})(?: ([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,3}))?)?)?)?$"
-COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2}))?$"
+DELIMITED = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})(?: ([0-9]{2})(?::([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,3}))?)?)?)?\z"
+COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2}))?\z"
 
 
 def _canonical(y, mo, d, h, mi, s, frac) -> Column:

@@ -54,8 +54,8 @@ SPARK_TYPES = {
     "string": "string",
 }
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-EPOCH_MS_TEXT = r"^[0-9]{13}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+EPOCH_MS_TEXT = r"^[0-9]{13}\z"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

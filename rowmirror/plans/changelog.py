@@ -58,12 +58,7 @@ class ChangeLog:
     def distinct(self) -> DataFrame:
         if self.dedupe:
             return dedupe_messages(self.messages)
-        messages = self.messages
-        cores = self.spark.sparkContext.defaultParallelism
-        if not messages.isStreaming and messages.rdd.getNumPartitions() < cores:
-            # Too few input splits to keep every core busy decoding.
-            messages = messages.repartition(cores)
-        return messages.where(F.col("value").isNotNull()).select(
+        return self.messages.where(F.col("value").isNotNull()).select(
             "msg_offset", F.col("captured_at").alias("first_captured_at"), F.lit(1).cast("bigint").alias("copies"), "value"
         )
 

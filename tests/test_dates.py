@@ -20,6 +20,8 @@ from rowmirror.functions import dates as D
         ("2022-02-28 13:14:15.123", dt.datetime(2022, 2, 28, 13, 14, 15, 123000)),
         ("2022/02/28 13:14", dt.datetime(2022, 2, 28, 13, 14)),
         ("2022-02-28 13", dt.datetime(2022, 2, 28, 13)),
+        ("20220228\n", None),
+        ("2022-02-28\n", None),
         ("20220230", None),
         ("2022-02-28 24:00:00", None),
         ("2022-02-28 23:60", None),
