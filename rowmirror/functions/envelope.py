@@ -105,8 +105,33 @@ HISTORY = T.StructType(
 
 
 def top_level_keys(value: Column) -> Column:
-    """Keys of the outermost JSON object; NULL for null, broken or non-object text."""
-    return F.json_object_keys(value)
+    """Keys of the outermost JSON object; NULL for null, broken or non-object
+    text, and for an object that more text follows."""
+    # Text after the object would break the one put around it, or end it early.
+    around = F.json_object_keys(F.concat(F.lit('{"message":'), value, F.lit(',"end":0}')))
+    return F.when(F.size(around) == 2, F.json_object_keys(value))
+
+
+# Decoding rewrites bare numbers with a fraction or an exponent (12.50 becomes
+# 12.5), so these are first put in quotes, between two characters that no text uses.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+REWRITTEN = r"[:,\[]\s*-?[0-9]+[.eE]"
+_STRING_OR_INTEGER = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?![.eE]))'
+BARE_NUMBER = r'\G([^"0-9-]*+(?:' + _STRING_OR_INTEGER + r'[^"0-9-]*+)*+)(-?[0-9]+[.eE][0-9.eE+-]*+)'
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text whose numbers decode to the text they are written in, by way
+    of :func:`plain_numbers`."""
+    quoted = F.regexp_replace(value, BARE_NUMBER, f'$1"{OPEN}$2{CLOSE}"')
+    return F.when(value.rlike(REWRITTEN), quoted).otherwise(value)
+
+
+def plain_numbers(image: Column) -> Column:
+    """A decoded image with the marks of :func:`quote_numbers` taken out."""
+    marked = F.exists(F.map_values(image), lambda v: v.contains(OPEN))
+    plain = F.transform_values(image, lambda k, v: F.regexp_replace(v, f'"?{OPEN}|{CLOSE}"?', ""))
+    return F.when(marked, plain).otherwise(image)
 
 
 def message_kind(keys: Column) -> Column:

@@ -55,6 +55,7 @@ SPARK_TYPES = {
 }
 
 INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 EPOCH_MS_TEXT = r"^[0-9]{13}\z"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -113,7 +114,7 @@ def convert_value(text: Column, mirror_type: str, column_name: str, zone: str =
     if mirror_type == "bigint":
         return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
     if mirror_type in ("double", "float"):
-        return text.try_cast(mirror_type)
+        return F.when(text.rlike(NUMBER_TEXT), text.try_cast(mirror_type))
     if mirror_type == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if renders_epoch(column_name, mirror_type):
@@ -130,8 +131,7 @@ def value_converts(text: Column, mirror_type: Column) -> Column:
         text.isNull()
         | F.when(mirror_type == "int", text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull())
         .when(mirror_type == "bigint", text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
-        .when(mirror_type == "double", text.try_cast("double").isNotNull())
-        .when(mirror_type == "float", text.try_cast("float").isNotNull())
+        .when(mirror_type.isin("double", "float"), text.rlike(NUMBER_TEXT))
         .when(mirror_type == "boolean", text.isin("true", "false"))
         .otherwise(F.lit(True))
     )

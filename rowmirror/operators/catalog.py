@@ -50,6 +50,11 @@ def map_catalog_types(catalog: DataFrame) -> DataFrame:
     )
 
 
+def base_columns(catalog: DataFrame) -> DataFrame:
+    """(target, name) of every base-table column, with or without a key in its table."""
+    return map_catalog_types(catalog).select(target_name(F.col("table_schema"), F.col("table_name")).alias("target"), "name").distinct()
+
+
 def base_tables(catalog: DataFrame) -> DataFrame:
     """One row per catalog base table: target name, whether it has a key, and
     how many base tables share that target name."""

@@ -20,9 +20,14 @@ ALTER_TABLE = r"(?i)^alter table\b"
 ADD_COLUMN_CLAUSE = r"(?i)\badd\b ?(?!(?:" + "|".join(NON_COLUMN_ADDS) + r")\b)(?:column\b|\(|`|\w)"
 
 
+# Quoted names and texts, in which no word is a keyword.
+QUOTED = r"""(['"`])(?:\\.|(?!\1)[^\\])*+\1"""
+
+
 def normalized_ddl(ddl):
-    """DDL with runs of spaces, tabs and newlines as one space, trimmed."""
-    return F.trim(F.regexp_replace(ddl, r"\s+", " "))
+    """DDL with what is in quotes left out, and runs of spaces, tabs and
+    newlines as one space, trimmed."""
+    return F.trim(F.regexp_replace(F.regexp_replace(ddl, QUOTED, "$1$1"), r"\s+", " "))
 
 
 def ddl_kind(ddl):
@@ -100,10 +105,10 @@ def map_added_types(added: DataFrame) -> DataFrame:
     return added.withColumn("core_type", core).withColumn("type", alter_type(F.col("core_type")))
 
 
-def known_columns(registered: DataFrame) -> DataFrame:
+def known_columns(columns: DataFrame) -> DataFrame:
     """(target, name) of catalog columns plus the audit column of each target."""
-    audit = registered.select("target").distinct().withColumn("name", F.lit(AUDIT_COLUMN))
-    return registered.select("target", "name").unionByName(audit)
+    audit = columns.select("target").distinct().withColumn("name", F.lit(AUDIT_COLUMN))
+    return columns.select("target", "name").unionByName(audit)
 
 
 def evolve_table(registered: DataFrame, added_typed: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest metadata side, in rows, that is held on the driver and shipped to
-# every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# every task instead of shuffled: some 20 MB of table metadata.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

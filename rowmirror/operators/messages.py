@@ -16,8 +16,9 @@ from rowmirror.functions.envelope import (
     ENVELOPE,
     HISTORY,
     file_number,
-    log_position,
     message_kind,
+    plain_numbers,
+    quote_numbers,
     target_name,
     top_level_keys,
 )
@@ -50,32 +51,30 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(distinct: DataFrame) -> DataFrame:
-    """Parse distinct messages once into the envelope fields all later steps use.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Parse messages once into the envelope fields all later steps use.
 
-    Unparsable messages stay, with a NULL ``kind`` and NULL fields.
-    Output keeps ``msg_offset``, ``first_captured_at`` and ``copies`` and adds ``kind``,
-    ``db``, ``tbl``, ``op``, ``before``, ``after``, ``file``, ``file_no``,
-    ``pos``, ``row``, ``snapshot``, ``src_ts_ms``, ``ts_ms`` and
-    ``history_record`` (the raw schema-event text)."""
+    Unparsable messages stay, with a NULL ``kind`` and NULL fields. ``value``
+    gives way to ``kind``, ``target``, ``db``, ``tbl``, ``op``, ``before``,
+    ``after``, ``file``, ``file_no``, ``pos``, ``row``, ``snapshot``,
+    ``src_ts_ms``, ``ts_ms`` and ``history_record`` (the raw schema-event
+    text); other columns are kept."""
+    others = [c for c in messages.columns if c != "value"]
     keys = top_level_keys(F.col("value"))
-    parsed = distinct.select(
-        "msg_offset",
-        "first_captured_at",
-        "copies",
+    parsed = messages.select(
+        *others,
         message_kind(keys).alias("kind"),
-        F.when(keys.isNotNull(), F.from_json("value", ENVELOPE)).alias("e"),
+        F.when(keys.isNotNull(), F.from_json(quote_numbers(F.col("value")), ENVELOPE)).alias("e"),
     )
     return parsed.select(
-        "msg_offset",
-        "first_captured_at",
-        "copies",
+        *others,
         "kind",
+        target_name(F.col("e.source.db"), F.col("e.source.table")).alias("target"),
         F.col("e.source.db").alias("db"),
         F.col("e.source.table").alias("tbl"),
         F.col("e.op").alias("op"),
-        F.col("e.before").alias("before"),
-        F.col("e.after").alias("after"),
+        plain_numbers(F.col("e.before")).alias("before"),
+        plain_numbers(F.col("e.after")).alias("after"),
         F.col("e.source.file").alias("file"),
         file_number(F.col("e.source.file")).alias("file_no"),
         F.col("e.source.pos").alias("pos"),
@@ -87,6 +86,26 @@ def decode_messages(distinct: DataFrame) -> DataFrame:
     )
 
 
+def decode_distinct(messages: DataFrame) -> DataFrame:
+    """Distinct non-null messages, decoded, with ``msg_offset``,
+    ``first_captured_at`` and ``copies``.
+
+    Copies meet by their SHA-256 after decoding, so the shuffle carries the
+    fields a job reads and not the text. Kind, target and op are grouped by
+    too: filters on them then run before the shuffle."""
+    landed = messages.where(F.col("value").isNotNull()).withColumn("digest", F.sha2("value", 256))
+    decoded = decode_messages(landed)
+    keys = ["digest", "kind", "target", "op"]
+    fields = [c for c in decoded.columns if c not in (*keys, "msg_offset", "captured_at")]
+    return decoded.groupBy(*keys).agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.min("captured_at").alias("first_captured_at"),
+        F.count(F.lit(1)).alias("copies"),
+        # Copies are alike, so any of them will do.
+        *[F.max_by(c, F.lit(1)).alias(c) for c in fields],
+    ).drop("digest")
+
+
 DECODED_COLUMNS = [
     "db",
     "tbl",
@@ -111,8 +130,6 @@ def row_events(decoded: DataFrame) -> DataFrame:
 def schema_events(decoded: DataFrame) -> DataFrame:
     """Schema events with the decoded historyRecord as ``history``."""
     events = decoded.where(F.col("kind") == "schema")
-    if "target" not in events.columns:
-        events = events.withColumn("target", target_name(F.col("db"), F.col("tbl")))
     return events.withColumn("history", F.from_json("history_record", HISTORY))
 
 
@@ -129,7 +146,3 @@ def split_events(decoded: DataFrame) -> DataFrame:
         "row",
         F.when(F.col("kind") == "schema", ddl).alias("ddl"),
     )
-
-
-def with_position(df: DataFrame) -> DataFrame:
-    return df.withColumn("position", log_position(F.col("file_no"), F.col("pos"), F.col("row")))

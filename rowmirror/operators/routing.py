@@ -15,14 +15,15 @@ def with_target(events: DataFrame) -> DataFrame:
     return events.withColumn("target", target_name(F.col("db"), F.col("tbl")))
 
 
-def _tagged(events: DataFrame, reg: DataFrame) -> DataFrame:
+def with_status(events: DataFrame, reg: DataFrame) -> DataFrame:
+    """Events with the registry's ``status`` of their target, NULL if it has none."""
     small = broadcast_if_small(reg).select("target", "status")
     return with_target(events).join(small, "target", "left")
 
 
 def route_changes(events: DataFrame, reg: DataFrame) -> DataFrame:
     """Row events whose lower-cased target is a registered table, tagged with it."""
-    return _tagged(events, reg).where(F.col("status") == "ok").drop("status")
+    return with_status(events, reg).where(F.col("status") == "ok").drop("status")
 
 
 def unmatched_changes(events: DataFrame, reg: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def unmatched_changes(events: DataFrame, reg: DataFrame) -> DataFrame:
         .when(F.col("status") == "no_key", F.lit("no_key"))
         .otherwise(F.lit("unregistered"))
     )
-    tagged = _tagged(events, reg)
+    tagged = with_status(events, reg)
     return (
         tagged.where(F.col("status").isNull() | (F.col("status") != "ok"))
         .withColumn("reason", reason)
@@ -91,6 +92,7 @@ def filter_ops(routed: DataFrame, combinations: list[tuple[str, str]]) -> DataFr
     return routed.withColumn("c", F.explode(F.array(*branches))).select(
         F.col("c.mode").alias("mode"),
         F.col("c.on_delete").alias("on_delete"),
+        "msg_offset",
         "target",
         "op",
         "file_no",

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rowmirror.functions.typing import SPARK_TYPES
 from rowmirror.operators.catalog import AUDIT_COLUMN
-from rowmirror.operators.merge import TargetSpec
+from rowmirror.operators.merge import BUCKET, DELETED, TargetSpec, state_schema
+
+#: The database that mirrors are registered in.
+DATABASE = "mirror"
 
 DEFINITION = T.StructType(
     [
@@ -35,16 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def definitions_path(root: str) -> str:
-    return f"{root}/_definitions"
-
-
-def definition_path(root: str, target: str) -> str:
-    return f"{definitions_path(root)}/target={target}"
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
 
 
-def mirror_exists(spark: SparkSession, root: str, target: str) -> bool:
-    return path_exists(spark, definition_path(root, target))
+def definitions_path(root: str) -> str:
+    return f"{root}/_definitions"
 
 
 def definition_rows(spec: TargetSpec) -> list[tuple]:
@@ -98,34 +99,34 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table(spark: SparkSession, spec: TargetSpec, root: str, database: str = "mirror") -> None:
-    """Register the mirror in the Spark catalog with column comments and its key."""
+def register_table(spark: SparkSession, spec: TargetSpec, path: str, database: str = DATABASE) -> None:
+    """Register the mirror stored at ``path`` under its name, in place of an
+    earlier one: a view of the live rows with the column comments and the key,
+    over a table of the stored rows. No stored row is touched."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    cols = [f"`{n}` {SPARK_TYPES[t]} COMMENT {_quote(spec.comments.get(n, n))}" for n, t in spec.columns]
-    cols.append(f"`{AUDIT_COLUMN}` string COMMENT {_quote(AUDIT_COLUMN)}")
-    cols.append("`_bucket` int")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.`{spec.target}`")
+    view, stored = f"{database}.`{spec.target}`", f"{database}.`{spec.target}_stored`"
+    spark.sql(f"DROP VIEW IF EXISTS {view}")
+    spark.sql(f"DROP TABLE IF EXISTS {stored}")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state_schema(spec))
+    spark.sql(f"CREATE TABLE {stored} ({fields}) USING parquet PARTITIONED BY (`{BUCKET}`) LOCATION {_quote(path)}")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+    names = spec.mirror_columns()
+    columns = ", ".join(f"`{n}` COMMENT {_quote(spec.comments.get(n, n))}" for n in names)
     spark.sql(
-        f"CREATE TABLE {database}.`{spec.target}` ({', '.join(cols)}) USING parquet "
-        f"PARTITIONED BY (`_bucket`) LOCATION {_quote(root + '/' + spec.target)} "
-        f"TBLPROPERTIES ('primary_key' = {_quote(','.join(spec.key))}, 'buckets' = '{spec.buckets}')"
+        f"CREATE VIEW {view} ({columns}) TBLPROPERTIES ('primary_key' = {_quote(','.join(spec.key))}, 'buckets' = '{spec.buckets}') "
+        f"AS SELECT {', '.join(f'`{n}`' for n in names)} FROM {stored} WHERE NOT `{DELETED}`"
     )
 
 
-def write_empty_mirror(spark: SparkSession, spec: TargetSpec, root: str) -> None:
-    """Create (or replace) a mirror: persist its definition and register it."""
-    write_definition(spark, spec, root)
-    register_table(spark, spec, root)
-
-
-def write_empty_mirrors(spark: SparkSession, specs: list[TargetSpec], root: str) -> None:
+def write_empty_mirrors(spark: SparkSession, specs: list[TargetSpec], root: str, database: str = DATABASE) -> None:
     """Create (or replace) several mirrors with one definition write."""
     write_definitions(spark, specs, root)
     for spec in specs:
-        register_table(spark, spec, root)
+        register_table(spark, spec, f"{root}/{spec.target}", database)
 
 
-def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame, root: str, replace: bool = False) -> list[str]:
+def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame, root: str, replace: bool = False, database: str = DATABASE) -> list[str]:
     """Create a mirror for every definition (target, columns, key, buckets);
     an existing one is replaced only when ``replace``. Returns created targets.
 
@@ -133,11 +134,10 @@ def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame,
     comments = {
         (r["target"], r["name"]): r["comment"] for r in registered.select("target", "name", "comment").collect()
     }
-    existing = {r["target"] for r in read_definitions(spark, root).select("target").distinct().collect()}
     created = []
     for d in defs.collect():
         target = d["target"]
-        if target in existing and not replace:
+        if not replace and spark.catalog.tableExists(f"{database}.`{target}`"):
             continue
         spec = TargetSpec(
             target=target,
@@ -147,5 +147,5 @@ def create_mirrors(spark: SparkSession, defs: DataFrame, registered: DataFrame,
             comments={c["name"]: comments.get((target, c["name"]), c["name"]) for c in d["columns"]},
         )
         created.append(spec)
-    write_empty_mirrors(spark, created, root)
+    write_empty_mirrors(spark, created, root, database)
     return [s.target for s in created]

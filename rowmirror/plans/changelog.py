@@ -19,64 +19,34 @@ from rowmirror.operators.conform import check_images, schema_maps
 from rowmirror.operators.keys import key_names
 from rowmirror.operators.joins import materialize_small
 from rowmirror.operators.merge import TargetSpec, specs_from_schema
-from rowmirror.operators.messages import decode_messages, dedupe_messages, row_events, schema_events
+from rowmirror.operators.messages import decode_distinct, decode_messages, row_events, schema_events
 from rowmirror.operators.routing import op_action, route_changes, unmatched_changes
-from rowmirror.functions.envelope import target_name
 from rowmirror.sources.tables import read_catalog, read_messages
-from rowmirror.storage import run_folder
 
 
 class ChangeLog:
     """Lazy plan over the tables of ``folder`` (binlog_messages, src_tables, src_columns)."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None,
-        messages: DataFrame | None = None,
-        materialize: bool = True,
-        dedupe: bool = True,
-    ):
-        """``messages`` replaces the landed table (a stream batch, say); with
-        ``materialize`` the decoded log is written once as a Parquet table in
-        a run folder and every later step reads it with column pruning and
-        pushed filters, instead of re-parsing JSON in each job. Without
-        ``dedupe`` every landed copy is decoded and no shuffle of message
-        text happens: right for mirrors, whose merge is unchanged by exact
-        copies, but not for jobs that count messages."""
+    def __init__(self, spark: SparkSession, folder: str | None, messages: DataFrame | None = None, dedupe: bool = True):
+        """``messages`` replaces the landed table (a stream batch, say).
+        Without ``dedupe`` every landed copy is decoded in place, with no
+        shuffle: right for mirrors, whose merge is unchanged by exact copies,
+        but not for jobs that count messages."""
         self.spark = spark
         self.folder = folder
         self._messages = messages
-        self.materialize = materialize
         self.dedupe = dedupe
 
     @cached_property
     def messages(self) -> DataFrame:
         return self._messages if self._messages is not None else read_messages(self.spark, self.folder)
 
-    @cached_property
-    def distinct(self) -> DataFrame:
-        if self.dedupe:
-            return dedupe_messages(self.messages)
-        return self.messages.where(F.col("value").isNotNull()).select(
-            "msg_offset", F.col("captured_at").alias("first_captured_at"), F.lit(1).cast("bigint").alias("copies"), "value"
-        )
-
     @cached_property
     def decoded(self) -> DataFrame:
-        plan = decode_messages(self.distinct).withColumn("target", target_name(F.col("db"), F.col("tbl")))
-        if not self.materialize:
-            return plan
-        path = run_folder(self.spark, "decoded")
-        plan.sortWithinPartitions("kind", "target").write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def decode(self) -> ChangeLog:
-        """Decode (and with ``materialize``, write) the log now, so that schema
-        metadata computed afterwards reads the decoded log, not the raw one."""
-        if "decoded" not in self.__dict__:
-            self.__dict__["decoded"] = ChangeLog.decoded.func(self)
-        return self
+        if self.dedupe:
+            return decode_distinct(self.messages)
+        landed = self.messages.where(F.col("value").isNotNull())
+        return decode_messages(landed.withColumnRenamed("captured_at", "first_captured_at"))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -84,14 +54,10 @@ class ChangeLog:
 
     @cached_property
     def schema_events(self) -> DataFrame:
-        if "decoded" in self.__dict__:
-            return schema_events(self.decoded)
-        # Without a decoded log at hand, only messages containing the text
-        # historyRecord are de-duplicated and decoded; the field test on the
-        # decoded object then decides. Schema events are few, so this stays
-        # small however large the log is.
-        candidates = self.messages.where(F.col("value").contains("historyRecord"))
-        return schema_events(decode_messages(dedupe_messages(candidates)))
+        # Only messages with the text historyRecord are decoded for this; the
+        # field test on the decoded object then decides. Schema events are few,
+        # so this stays small however large the log is.
+        return schema_events(decode_distinct(self.messages.where(F.col("value").contains("historyRecord"))))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -112,7 +78,7 @@ class ChangeLog:
 
     @cached_property
     def added(self) -> DataFrame:
-        found = ddl.added_columns(self.classified, ddl.known_columns(self.registered))
+        found = ddl.added_columns(self.classified, ddl.known_columns(cat.base_columns(self.catalog)))
         return ddl.map_added_types(found)
 
     @cached_property

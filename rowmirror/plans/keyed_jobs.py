@@ -23,7 +23,7 @@ def _commit_to_new_table(spark: SparkSession, rows: DataFrame, name: str) -> Dat
     if path_exists(spark, path):
         raise FileExistsError(path)
     keyed.write_table(rows, path)
-    return spark.read.parquet(path).select(*keyed.TABLE_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select(*keyed.TABLE_COLUMNS)
 
 
 def insert_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +32,7 @@ def insert_rows(spark: SparkSession, tables: str) -> DataFrame:
     inserts = _commits(spark, tables).where(F.col("write_op") == "insert").select(*keyed.TABLE_COLUMNS)
     path = f"{run_folder(spark, 'insert_rows')}/table"
     keyed.write_table(inserts, path, mode="append")
-    return spark.read.parquet(path).select(*keyed.TABLE_COLUMNS)
+    return spark.read.schema(inserts.schema).parquet(path).select(*keyed.TABLE_COLUMNS)
 
 
 def upsert_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,13 +51,18 @@ def delete_keys(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.delete_report(_commits(spark, tables))
 
 
+def update_stored_table(spark: SparkSession, tables: str) -> DataFrame:
+    """What each commit changed in every partition it touches, and the rows the partition then holds."""
+    return keyed.change_report(_commits(spark, tables))
+
+
 def bucket_table(spark: SparkSession, tables: str, buckets: int = 16) -> DataFrame:
     """pay_orders written in ``buckets`` hash buckets of order_id; each order's bucket."""
     orders = read_table(spark, tables, "pay_orders")
     bucketed = orders.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
     path = f"{run_folder(spark, 'bucket_table')}/pay_orders"
     bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-    return spark.read.parquet(path).select("order_id", F.col("bucket").cast("int").alias("bucket"))
+    return spark.read.schema(bucketed.schema).parquet(path).select("order_id", "bucket")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

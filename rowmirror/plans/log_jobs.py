@@ -8,6 +8,7 @@ Each job takes a tables folder (``binlog_messages``, ``src_tables``,
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ from rowmirror.operators.keys import event_key
 from rowmirror.operators.messages import DECODED_COLUMNS
 from rowmirror.operators.messages import dedupe_messages as distinct_messages
 from rowmirror.operators.messages import split_events as split_kinds
-from rowmirror.operators.quarantine import audit_summary, rejected_messages
+from rowmirror.operators.quarantine import append_audit, audit_summary, rejected_messages
 from rowmirror.operators.prefix import out_of_order_flags
 from rowmirror.operators.routing import filter_ops as expand_actions
 from rowmirror.operators.routing import select_tables as keep_tables
 from rowmirror.operators.routing import start_from as start_position
 from rowmirror.plans.changelog import ChangeLog
 from rowmirror.sources.tables import read_catalog, read_messages
+from rowmirror.storage import run_folder, written
+
+LOG = logging.getLogger(__name__)
 
 AS_OF = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
 EVENT_COLUMNS = ["target", "db", "tbl", "op", "file_no", "pos", "row"]
@@ -86,9 +90,12 @@ def start_from(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_ops(spark: SparkSession, tables: str) -> DataFrame:
-    """The action of every routed event under each start mode and delete policy."""
+    """The action of every routed event under each start mode and delete
+    policy; skipped events also go to the audit table."""
     combos = [("initial", "ignore"), ("initial", "apply"), ("incremental", "ignore"), ("incremental", "apply")]
-    return expand_actions(ChangeLog(spark, tables).routed, combos)
+    actions = written(expand_actions(ChangeLog(spark, tables).routed, combos), run_folder(spark, "actions"))
+    append_audit(actions.where(F.col("action").startswith("skip")))
+    return actions.drop("msg_offset")
 
 
 # ------------------------------------------------------- conform / reject
@@ -123,7 +130,7 @@ def reject_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def audit_changes(spark: SparkSession, tables: str) -> DataFrame:
     """What was done with every landed message, summarised per target and
-    action; one audit record per distinct message is appended to an audit table."""
+    action; one audit record per message is appended to the audit table."""
     return audit_summary(ChangeLog(spark, tables))
 
 
@@ -154,8 +161,12 @@ def validate_targets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def classify_ddl(spark: SparkSession, tables: str) -> DataFrame:
-    """Kind of every distinct schema event: add_column, other_alter or non_alter."""
-    return ChangeLog(spark, tables).classified.select("target", "file_no", "pos", "row", "ddl", "kind")
+    """Kind of every distinct schema event: add_column, other_alter or
+    non_alter. Statements that add no column are logged and not acted on."""
+    statements = ChangeLog(spark, tables).classified.select("target", "file_no", "pos", "row", "ddl", "kind")
+    for row in statements.where(F.col("kind") != "add_column").toLocalIterator():
+        LOG.info("%s on %s not acted on: %s", row["kind"], row["target"], row["ddl"])
+    return statements
 
 
 def added_columns(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,11 +15,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PARAM = re.compile(r":([A-Za-z_][A-Za-z0-9_]*)")
+# A quoted text or name, which is left alone, or a parameter.
+_PARAM = re.compile(r"""(?s)('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|(?<!:):([A-Za-z_][A-Za-z0-9_]*)""")
 
 
 def sql_literal(value) -> str:
-    """A value as a SQL literal (strings quoted with embedded quotes doubled)."""
+    """A value as a MySQL literal: quotes and backslashes in strings are doubled."""
     if value is None:
         return "NULL"
     if isinstance(value, bool):
@@ -30,14 +31,14 @@ def sql_literal(value) -> str:
         return "'" + value.strftime("%Y-%m-%d %H:%M:%S") + "'"
     if isinstance(value, dt.date):
         return "'" + value.isoformat() + "'"
-    return "'" + str(value).replace("'", "''") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "''") + "'"
 
 
 def bind(query: str, params: dict | None) -> str:
-    """Replace each ``:name`` of ``query`` by the literal of ``params[name]``."""
+    """Replace each ``:name`` of ``query`` outside quotes by the literal of ``params[name]``."""
     if not params:
         return query
-    return _PARAM.sub(lambda m: sql_literal(params[m.group(1)]), query)
+    return _PARAM.sub(lambda m: m[1] or sql_literal(params[m[2]]), query)
 
 
 def read_source_query(

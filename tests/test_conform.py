@@ -51,7 +51,7 @@ def test_bootstrap_rerun_replaces(spark, small):
 
 def test_create_replaces_only_when_asked(spark, small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    defs = source_jobs.sync_schema(spark, small, root=root)
+    defs = source_jobs.sync_schema(spark, small, root=root, database="created")
     targets = {r["target"] for r in defs.collect()}
     assert "shop_a_b_stats" not in targets and "report_db_daily_dump" not in targets
     created = {r["target"] for r in read_definitions(spark, root).select("target").distinct().collect()}
@@ -60,8 +60,8 @@ def test_create_replaces_only_when_asked(spark, small):
     from rowmirror.plans.changelog import ChangeLog
 
     log = ChangeLog(spark, small)
-    assert create_mirrors(spark, defs, log.registered, root, replace=False) == []
-    assert sorted(create_mirrors(spark, defs, log.registered, root, replace=True)) == sorted(targets)
+    assert create_mirrors(spark, defs, log.registered, root, replace=False, database="created") == []
+    assert sorted(create_mirrors(spark, defs, log.registered, root, replace=True, database="created")) == sorted(targets)
 
 
 def test_snapshot_images_are_text(spark, small):

@@ -25,6 +25,9 @@ CASES = [
     ("CREATE TABLE tmp (id bigint NOT NULL, payload varchar(255), PRIMARY KEY (id))", "non_alter"),
     ("DROP TABLE tmp", "non_alter"),
     ("ALTER TABLE t RENAME TO u", "other_alter"),
+    ("ALTER TABLE t MODIFY c int COMMENT 'please add column x'", "other_alter"),
+    ("ALTER TABLE t DROP COLUMN `add`", "other_alter"),
+    ("ALTER TABLE t MODIFY c int COMMENT 'it\\'s', ADD `index` int", "add_column"),
 ]
 
 

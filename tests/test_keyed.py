@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rowmirror.operators.keyed import TABLE_COLUMNS, apply_commits, delete_report
+from rowmirror.operators.keyed import TABLE_COLUMNS, apply_commits, change_report, delete_report
 from rowmirror.sources.tables import TRIP_COMMITS
 
 
@@ -64,3 +64,9 @@ def test_random_commits_match_sequential(spark):
     rep = delete_report(df).orderBy("commit_no").collect()
     assert [(r["commit_no"], r["listed"], r["removed"], r["remaining"]) for r in rep] == report
     assert apply_commits(df).select(*TABLE_COLUMNS).where(F.col("record_key").isNull()).count() == 0
+
+
+def test_changes_add_up_to_the_stored_rows(spark):
+    rows = [trip(1, "insert", k, 1) for k in range(4)] + [trip(2, "upsert", k, 1) for k in (3, 3, 4)] + [trip(3, "delete", k, 0) for k in range(9)]
+    rep = change_report(spark.createDataFrame(rows, TRIP_COMMITS)).orderBy("commit_no").collect()
+    assert [tuple(r)[2:] for r in rep] == [(4, 0, 0, 4), (1, 1, 0, 5), (0, 0, 5, 0)]
