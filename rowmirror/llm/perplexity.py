@@ -1,115 +1,95 @@
 """Tell well-written documents from junk by an n-gram model of trusted text.
 
 The model is an interpolated Kneser-Ney model with three discounts over runs
-of four symbols. Text is folded to 64 symbols, so the model has a fixed
-largest size whatever text it is trained on: the counts of all trusted text
-are summed by Spark, turned into probabilities by joins between the tables of
-counts, and the finished table is sent to every task. Each document's
-perplexity is then compared with a quantile of its language's trusted text.
+of four characters, counted as they are, so its tables grow with the text it is
+trained on. They stay dealt out: documents are packed into chunks, each chunk
+asks for its distinct grams once, joins look up their chances, and the answers
+meet the chunk again.
+
+Trusted text is split into parts, and a document is scored by a model of the
+parts that it is not in. So every trusted document helps to set the limit of
+its language, and none is compared with a model that has seen it.
 """
 
 from __future__ import annotations
 
+import bz2
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmirror.llm.tables import kept, map_batches, narrow
-from rowmirror.llm.words import slabs, word_hashes
+from rowmirror.llm.words import KINDS, OUTSIDE, slabs, word_hashes
 
-#: Symbols are 6 bits wide; a gram is ORDER of them.
-WIDTH, ORDER = 6, 4
-#: Stands for the white space between two equal words, which good text seldom has.
-REPEAT = 63
-
-
-def _fold() -> np.ndarray:
-    """Letters keep their case; digits, white space, stops, other punctuation
-    and symbols are one symbol each; bytes outside ASCII share five."""
-    fold = np.full(256, 62, np.uint8)
-    for symbols, first in ((b"abcdefghijklmnopqrstuvwxyz", 0), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 26)):
-        fold[list(symbols)] = first + np.arange(26)
-    fold[list(b" \t\n\r\v\f")] = 52
-    fold[list(b"0123456789")] = 53
-    fold[list(b".,")] = 54
-    fold[list(b"'\"-:;()?")] = 55
-    fold[128:192] = 56 + np.arange(64) % 4
-    fold[192:] = 60
-    return fold
-
-
-FOLD = _fold()
+#: Symbols are UTF-16 code units; a gram is ORDER of them, the last one lowest, in a long.
+WIDTH, ORDER = 16, 4
+#: Stands for the white space between two equal words, which good text seldom has. No character has this code.
+REPEAT = 0xFFFF
+#: Parts of the trusted text, with one model for each that leaves it out.
+PARTS = 5
+#: Bytes of text in a chunk: more need fewer look-ups for the same text, and more memory.
+CHUNK = 32 << 20
 
+#: Costs travel as whole numbers of this fraction, which take less room than floats.
+SCALE = 1000
 
 #: Set texts in one buffer so far apart that no gram reaches from one into the next.
-GAP = b"\n" * (ORDER - 1)
+GAP = "\n" * (ORDER - 1)
 
 
 def grams(pieces: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """The gram that ends at each byte of a buffer in which texts start at ``pieces``."""
-    symbols = FOLD[data].astype(np.int32)
-    starts, words = word_hashes(data | ((data >= 65) & (data <= 90)).astype(np.uint8) * 32)
+    """The gram that ends at each code unit of a buffer in which texts start at
+    ``pieces``. ASCII digits all count as 0: which number it is says nothing of quality."""
+    starts, words = word_hashes(data | ((data >= 65) & (data <= 90)).astype(np.uint16) * np.uint16(32))
     piece = np.searchsorted(pieces, starts, "right")
-    again = starts[1:][(words[1:] == words[:-1]) & (piece[1:] == piece[:-1])]
-    symbols[again - 1] = REPEAT
-    padded = np.concatenate([np.full(ORDER - 1, FOLD[10], np.int32), symbols])
+    again = starts[1:][(words[1:] == words[:-1]) & (piece[1:] == piece[:-1])] - 1
+    padded = np.concatenate([np.full(ORDER - 1, 10, np.int64), np.where((data >= 48) & (data <= 57), 48, data)])
+    padded[again[KINDS[data[again]] == OUTSIDE] + ORDER - 1] = REPEAT
     out = padded[: len(data)].copy()
     for k in range(1, ORDER):
-        out = (out << WIDTH) | padded[k : k + len(data)]
+        out <<= WIDTH
+        out |= padded[k : k + len(data)]
     return out
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, times = np.zeros(0, np.int32), np.zeros(0, np.int64)
     for batch in batches:
-        for _, pieces, data in slabs((text or b"" for text in batch["text"].to_pylist()), GAP):
-            new, count = np.unique(grams(pieces, data), return_counts=True)
-            both, place = np.unique(np.concatenate([seen, new]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([times, count]), len(both)).astype(np.int64)
-            seen = both
-    for at in range(0, len(seen), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(part[at : at + 100_000].astype(np.int64)) for part in (seen, times)], ["gram", "n"])
-
-
-def train(texts: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
-    """Fit the model on every row of ``texts`` (column text).
-
-    Returns for each order a table of seen grams (gram, p) and one of their
-    contexts (context, backoff). A null text is an empty one."""
-    binary = texts.select(F.col("text").cast("binary").alias("text"))
-    counts = map_batches(binary, _count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    orders = {ORDER: kept(counts)}
-    for order in range(ORDER - 1, 0, -1):  # below the highest order, a gram counts once for each symbol seen before it
-        shorter = F.col("gram").bitwiseAND((1 << WIDTH * order) - 1)
-        orders[order] = kept(orders[order + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    model = {}
-    lower = None
-    for order in range(1, ORDER + 1):
-        model[order] = _interpolate(orders[order], order, lower)
-        lower = model[order][0]
-    return model
+        parts = np.asarray(batch["part"])
+        for part in range(PARTS):
+            texts = batch["text"].filter(pa.array(parts == part)).to_pylist()
+            found = [np.unique(grams(pieces, data), return_counts=True) for _, pieces, data in slabs((text or b"" for text in texts), GAP)]
+            if found:
+                seen, place = np.unique(np.concatenate([gram for gram, _ in found]), return_inverse=True)
+                times = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
+                for at in range(0, len(seen), 100_000):
+                    gram, n = (pa.array(x[at : at + 100_000]) for x in (seen, times))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), part, np.int32)), gram, n], ["part", "gram", "n"])
 
 
-def _interpolate(counts: DataFrame, order: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Discount the counts of one order and hand what that frees to the order below."""
-    of = counts.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).first()
-    discounts = modified_discounts(*of)
-    discount = F.get(F.array(*map(F.lit, discounts)), (F.least("n", F.lit(3)) - 1).cast("int"))
-    counts = counts.withColumns({"discount": discount, "context": F.shiftright("gram", WIDTH)})
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-    backoff = kept(contexts.select("context", "total", (F.col("freed") / F.col("total")).alias("backoff")))
-    joined = counts.join(backoff, "context")
-    own = (F.col("n") - F.col("discount")) / F.col("total")
-    if lower is None:
-        chance = own + F.col("backoff") / (1 << WIDTH)
-    else:
-        suffix = F.col("gram").bitwiseAND((1 << WIDTH * (order - 1)) - 1)
-        joined = joined.withColumn("suffix", suffix).join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("q")), "suffix")
-        chance = own + F.col("backoff") * F.col("q")
-    return kept(joined.select("gram", chance.alias("p"))), backoff.drop("total")
+def _each(name: str) -> list[str]:
+    """The columns that hold ``name`` for each model."""
+    return [f"{name}{part}" for part in range(PARTS)]
+
+
+def _suffix(order: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << WIDTH * (order - 1)) - 1)
+
+
+def train(texts: DataFrame) -> dict[int, DataFrame]:
+    """Count the grams of every row of ``texts`` (text, part).
+
+    Returns for each order a table of seen grams with their count ``n`` in each
+    model, which is that of all parts but one. A null text is an empty one."""
+    binary = texts.select(F.col("text").cast("binary").alias("text"), F.col("part").cast("int"))
+    counts = map_batches(binary, _count_grams, "part int, gram long, n long").groupBy("gram").agg(
+        *(F.sum(F.when(F.col("part") != part, F.col("n")).otherwise(0)).alias(n) for part, n in enumerate(_each("n"))))
+    orders = {ORDER: kept(counts)}
+    for order in range(ORDER, 1, -1):  # below the highest order, a gram counts once for each symbol seen before it
+        orders[order - 1] = kept(orders[order].groupBy(_suffix(order).alias("gram")).agg(*(F.count_if(F.col(n) > 0).alias(n) for n in _each("n"))))
+    return orders
 
 
 def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -123,70 +103,137 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return one, two, three
 
 
-def gram_costs(model: dict[int, tuple[DataFrame, DataFrame]]) -> np.ndarray:
-    """The negative log-probability of every possible gram, seen or not: 64 MB,
-    whatever the model was trained on."""
-    symbols = 1 << WIDTH
-    chance = np.array([1 / symbols], np.float32)
+def gram_chances(model: dict[int, DataFrame], wanted: DataFrame) -> DataFrame:
+    """The chance ``p`` of each gram of ``wanted`` (distinct grams, seen or not) in each model."""
+    asked = {ORDER: wanted}
+    for order in range(ORDER, 1, -1):
+        asked[order - 1] = kept(asked[order].select(_suffix(order).alias("gram")).distinct())
+    lower = None
     for order in range(1, ORDER + 1):
-        seen, contexts = (part.toPandas() for part in model[order])
-        backoff = np.ones(symbols ** (order - 1), np.float32)
-        backoff[contexts["context"]] = contexts["backoff"]
-        chance = np.repeat(backoff, symbols) * np.tile(chance, symbols)
-        chance[seen["gram"]] = seen["p"]
-    return -np.log(chance)
-
-
-def text_costs(documents: DataFrame, costs: np.ndarray) -> DataFrame:
-    """doc_id, lang, the model's total ``cost`` of each text and its number of ``symbols``."""
-    shared = documents.sparkSession.sparkContext.broadcast(costs)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cost, size = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for rows, pieces, data in slabs((text or b"" for text in batch["text"].to_pylist()), GAP):
-                np.add.at(cost, rows, np.add.reduceat(shared.value[grams(pieces, data)], pieces, dtype=np.float64))
-                np.add.at(size, rows, np.diff(pieces, append=len(data)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(cost), pa.array(size)], ["doc_id", "lang", "cost", "symbols"])
+        lower = kept(_interpolate(model[order], order, asked[order], lower))
+    return lower
 
-    typed = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("binary").alias("text"))
-    return map_batches(typed, score, "doc_id long, lang string, cost double, symbols long")
 
-
-#: Of the trusted documents, one in HELD_OUT sets limits and the others train the model.
-HELD_OUT = 5
-#: The share of a language's trusted documents that its limit keeps.
-QUANTILE = 0.998
-#: Every text counts as if so many symbols of usual cost came before it, or chance would decide on short ones.
-USUAL_SYMBOLS = 64
-#: Languages with fewer trusted documents held out take the limit of all languages.
-LEAST_HELD_OUT = 40
-
-
-def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def _interpolate(counts: DataFrame, order: int, asked: DataFrame, lower: DataFrame | None) -> DataFrame:
+    """Discount the counts of one order and hand what that frees to the order below."""
+    of = counts.agg(*(F.count_if(F.col(n) == k) for n in _each("n") for k in (1, 2, 3, 4))).first()
+    discounts = [modified_discounts(*of[4 * part : 4 * part + 4]) for part in range(PARTS)]
+    discount = [F.when(F.col(n) == 0, 0.0).when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(three)
+                for n, (one, two, three) in zip(_each("n"), discounts)]
+    counts = counts.select("gram", *_each("n"), *(d.alias(name) for d, name in zip(discount, _each("d"))))
+    sums = [F.sum(name).alias(out) for names, outs in ((_each("n"), _each("total")), (_each("d"), _each("freed"))) for name, out in zip(names, outs)]
+    context = F.shiftrightunsigned("gram", WIDTH)
+    if lower is None:  # all symbols have the same, empty context
+        rows = asked.join(counts, "gram", "left").crossJoin(F.broadcast(counts.agg(*sums)))
+        below = [F.lit(1 / (1 << WIDTH))] * PARTS
+    else:
+        contexts = counts.groupBy(context.alias("context")).agg(*sums)
+        rows = (
+            asked.join(counts, "gram", "left").withColumns({"context": context, "suffix": _suffix(order)}).join(contexts, "context", "left")
+            .join(lower.select(F.col("gram").alias("suffix"), *(F.col(p).alias(q) for p, q in zip(_each("p"), _each("q")))), "suffix")
+        )
+        below = [F.col(q) for q in _each("q")]
+    own = lambda part, q: (F.coalesce(F.col(f"n{part}") - F.col(f"d{part}"), F.lit(0.0)) + F.col(f"freed{part}") * q) / F.col(f"total{part}")
+    return rows.select("gram", *(F.when(F.col(f"total{part}") > 0, own(part, q)).otherwise(q).alias(f"p{part}") for part, q in enumerate(below)))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the documents of a chunk into one value, beside their distinct grams."""
+    for batch in batches:
+        sizes = np.cumsum([len(text) if text else 0 for text in batch["text"].to_pylist()])
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK)) + 1).tolist(), batch.num_rows]
+        for first, end in zip(cuts, cuts[1:]):
+            if first == end:
+                continue
+            chunk = batch.slice(first, end - first)
+            found = [np.unique(grams(pieces, data)) for _, pieces, data in slabs((text or b"" for text in chunk["text"].to_pylist()), GAP)]
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, chunk.schema) as stream:
+                stream.write_batch(chunk)
+            packed = pa.array([bz2.compress(out.getvalue())], pa.binary())
+            yield pa.RecordBatch.from_arrays([packed, pa.array([np.unique(np.concatenate(found))], pa.list_(pa.int64()))], ["documents", "grams"])
+
+
+SCORES = "doc_id long, lang string, cost double, symbols long"
+
+
+def _score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """Add up the costs of each document's grams in the model that leaves its part out."""
+    seen = answers["gram"].to_numpy()
+    order = np.argsort(seen)
+    seen, costs = seen[order], np.concatenate([answers[name].to_numpy()[order] for name in _each("cost")])
+    found = []
+    for packed in chunk["documents"].to_pylist():
+        documents = pa.ipc.open_stream(bz2.decompress(packed)).read_all().combine_chunks()
+        part = documents["part"].to_numpy()
+        cost, size = np.zeros(len(documents)), np.zeros(len(documents), np.int64)
+        for rows, pieces, data in slabs((text or b"" for text in documents["text"].to_pylist()), GAP):
+            lengths = np.diff(pieces, append=len(data))
+            at = np.searchsorted(seen, grams(pieces, data)) + np.repeat(part[rows] * len(seen), lengths)
+            np.add.at(cost, rows, np.add.reduceat(costs[at], pieces, dtype=np.int64) / SCALE)
+            np.add.at(size, rows, lengths)
+        found.append(pa.table({"doc_id": documents["doc_id"], "lang": documents["lang"], "cost": cost, "symbols": size}))
+    return pa.concat_tables(found)
+
+
+def text_costs(documents: DataFrame, model: dict[int, DataFrame]) -> DataFrame:
+    """doc_id, lang, the total ``cost`` (negative log-probability) of each text
+    in the model without its ``part``, and its number of ``symbols``."""
+    typed = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("part").cast("long"), F.col("text").cast("binary").alias("text"))
+    chunks = kept(map_batches(typed, _pack, "documents binary, grams array<long>").withColumn("chunk", F.monotonically_increasing_id()))
+    asked = chunks.select(F.col("chunk").alias("asker"), F.explode("grams").alias("gram"))
+    chances = gram_chances(model, kept(asked.select("gram").distinct()))
+    costs = chances.select("gram", *(F.round(-F.log(p) * SCALE).cast("int").alias(cost) for p, cost in zip(_each("p"), _each("cost"))))
+    return chunks.select("chunk", "documents").groupBy("chunk").cogroup(asked.join(costs, "gram").groupBy("asker")).applyInArrow(_score, SCORES)
+
+
+#: The share of a language's trusted documents that its limit keeps, by how many there are at least.
+QUANTILES = {0: 0.998}
+#: Every text counts as if so many symbols of its language's usual cost came before it, or chance would decide on short ones.
+USUAL_SYMBOLS = 256
+
+
+def text_part() -> Column:
+    """The part a document is in. Exact copies share it, so no model has seen a copy of what it scores."""
+    return F.pmod(F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b""))), F.lit(PARTS))
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    return labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+
+
+def score_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """:func:`text_costs` of ``documents`` in models of the ``trusted`` ones (doc_id)."""
+    dealt = documents.select("doc_id", "lang", "text", text_part().alias("part"))
+    return text_costs(dealt, train(dealt.join(narrow(trusted), "doc_id", "left_semi")))
+
+
+def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document: doc_id, lang, perplexity, the limit of its language, and ``keep``.
 
     ``documents`` has doc_id, text and lang; ``labels`` has doc_id, quality and
-    toxic, and its documents of quality 1 that aren't toxic are trusted. All
-    their text trains the model, but for a part that is held out by doc_id to
-    set the limits. A null text is an empty one, a null language is a language.
-    Without trusted documents, everything is kept."""
-    trusted = labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    texts = documents.select("doc_id", "text")
-    costs = gram_costs(train(texts.join(narrow(trusted.filter(~held_out)), "doc_id", "left_semi")))
-    scores = kept(text_costs(documents, costs))
-
-    sample = kept(scores.join(narrow(trusted.filter(held_out)), "doc_id", "left_semi"))
-    usual = sample.agg(F.sum("cost") / F.sum("symbols")).first()[0] or 0.0
-    perplexity = F.exp((F.col("cost") + USUAL_SYMBOLS * usual) / (F.col("symbols") + USUAL_SYMBOLS))
-    limit = F.percentile_approx(perplexity, quantile, 10_000)
-    overall = sample.agg(limit).first()[0]
-    limits = sample.groupBy(F.col("lang").alias("of")).agg(F.when(F.count("*") >= LEAST_HELD_OUT, limit).alias("own"))
+    toxic, and its documents of quality 1 that aren't toxic are trusted. Each
+    language's limit comes from its own trusted documents, however few. A
+    language without any has a null limit, and its documents are kept. A null
+    text is an empty one, a null language is a language."""
+    trusted = trusted_documents(labels)
+    scores = kept(score_documents(documents, trusted))
+    sample = kept(scores.join(narrow(trusted), "doc_id", "left_semi"))
+    usual = F.broadcast(kept(sample.groupBy(F.col("lang").alias("of")).agg((F.sum("cost") / F.sum("symbols")).alias("usual"))))
+
+    def with_perplexity(rows: DataFrame) -> DataFrame:
+        padding = F.coalesce("usual", F.lit(0.0)) * USUAL_SYMBOLS
+        size = F.col("symbols") + F.when(F.col("usual").isNotNull(), USUAL_SYMBOLS).otherwise(0)
+        perplexity = F.exp((F.col("cost") + padding) / F.greatest(size, F.lit(1)))
+        return rows.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("perplexity", perplexity).drop("of", "usual")
+
+    count, limit = F.count("*"), None
+    for least, share in sorted(QUANTILES.items()):
+        own = F.percentile_approx("perplexity", share, 10_000)
+        limit = own if limit is None else F.when(count >= least, own).otherwise(limit)
+    limits = with_perplexity(sample).groupBy(F.col("lang").alias("of")).agg((limit).alias("limit"))
     return (
-        scores.withColumn("perplexity", perplexity)
-        .join(narrow(limits), F.col("lang").eqNullSafe(F.col("of")), "left")
-        .withColumn("limit", F.coalesce("own", F.lit(overall).cast("double")))
+        with_perplexity(scores).join(narrow(kept(limits)), F.col("lang").eqNullSafe(F.col("of")), "left")
         .select("doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))
     )
 

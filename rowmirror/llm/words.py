@@ -1,19 +1,33 @@
 """Hash the words of many texts at once with numpy.
 
-A word is a run of letters and digits; every byte of a character outside ASCII
-counts as a letter. Lower-case the texts first where case should not matter.
+Texts are arrays of UTF-16 code units. A word is a run of letters, marks and
+digits; a character beyond U+FFFF is a word of its own. Lower-case the texts first where case
+should not matter.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Bytes worked on at a time, which bounds memory for texts of any length.
-SLAB = 1 << 20
+#: Characters worked on at a time, which bounds memory for texts of any length.
+SLAB = 1 << 19
 
-_LETTER = np.array([b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint64)
+#: What a code unit is to a word.
+OUTSIDE, LETTER, ALONE, SECOND_HALF = range(4)
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.array([LETTER if unicodedata.category(chr(unit))[0] in "LMN" else OUTSIDE for unit in range(1 << 16)], np.uint8)
+    kinds[0xD800:0xDC00] = ALONE
+    kinds[0xDC00:0xE000] = SECOND_HALF
+    return kinds
+
+
+KINDS = _kinds()
+_VALUE = np.where(KINDS == OUTSIDE, 0, np.arange(1 << 16)).astype(np.uint64)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -26,39 +40,41 @@ def _powers(base: int, count: int) -> np.ndarray:
 #: An odd multiplier of a polynomial hash modulo 2**64, its inverse, and the powers of both.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-_UP, _DOWN = _powers(BASE, SLAB * 2), _powers(INVERSE, SLAB * 2)
+_UP, _DOWN = _powers(BASE, SLAB * 4), _powers(INVERSE, SLAB * 4)
 
 
-def slabs(texts: Iterable[bytes], gap: bytes = b"\n") -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Join texts into buffers of about SLAB bytes, with ``gap`` after each.
+def slabs(texts: Iterable[bytes], gap: str = "\n") -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Join texts in UTF-8 into buffers of about SLAB characters, with ``gap`` after each.
 
     Yields (rows, starts, data): the number of the text that each piece comes
-    from, where the piece starts, and the bytes. Longer texts are cut at
+    from, where the piece starts, and the code units. Longer texts are cut at
     spaces and continue in the next buffer, in order."""
+    end_of_text = gap.encode("utf-16-le")
     rows, starts, parts, held = [], [], [], 0
-    for row, text in enumerate(texts):
-        at = 0
+    for row, binary in enumerate(texts):
+        text, at = binary.decode("utf-8", "replace"), 0
         while at == 0 or at < len(text):
-            end = len(text) if len(text) - at <= SLAB else text.rfind(b" ", at, at + SLAB) + 1 or at + SLAB
+            end = len(text) if len(text) - at <= SLAB else text.rfind(" ", at, at + SLAB) + 1 or at + SLAB
             rows.append(row)
             starts.append(held)
-            parts.append(text[at:end])
-            held += end - at + len(gap)
+            parts.append(text[at:end].encode("utf-16-le"))
+            held += len(parts[-1]) // 2 + len(gap)
             at = max(end, 1)
             if held >= SLAB:
-                yield np.array(rows), np.array(starts), np.frombuffer(gap.join([*parts, b""]), np.uint8)
+                yield np.array(rows), np.array(starts), np.frombuffer(end_of_text.join([*parts, b""]), "<u2")
                 rows, starts, parts, held = [], [], [], 0
     if parts:
-        yield np.array(rows), np.array(starts), np.frombuffer(gap.join([*parts, b""]), np.uint8)
+        yield np.array(rows), np.array(starts), np.frombuffer(end_of_text.join([*parts, b""]), "<u2")
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a buffer start, and a 64-bit hash of each (never 0)."""
-    letters = _LETTER[data]
-    inside = letters != 0
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    kinds = KINDS[data]
+    before = np.concatenate([[np.uint8(OUTSIDE)], kinds[:-1]])
+    starts = np.flatnonzero((kinds == ALONE) | (kinds == LETTER) & (before != LETTER))
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
+    letters = _VALUE[data]
     letters *= _UP[: len(data)]
     hashes = np.add.reduceat(letters, starts) * _DOWN[starts]
     hashes ^= hashes >> np.uint64(32)

@@ -1,16 +1,33 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from rowmirror.llm.perplexity import gram_costs, judge_quality, keep_well_written, modified_discounts, train
+from rowmirror.llm.perplexity import gram_chances, judge_quality, keep_well_written, modified_discounts, train
 from rowmirror.llm.tables import table
 
 
 def test_every_context_has_chances_that_sum_to_one(spark):
     draw = random.Random(1)
-    texts = [(" ".join(draw.choice(["the", "cat", "Sat", "on", "99", "é,"]) for _ in range(40)),) for _ in range(60)] + [(None,), ("",)]
-    chances = np.exp(-gram_costs(train(spark.createDataFrame(texts, "text string"))).astype(np.float64)).reshape(-1, 64)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
+    texts = [(" ".join(draw.choice(["the", "cat", "Sat", "on", "99", "é,", "мир"]) for _ in range(40)), k % 5) for k in range(60)] + [(None, 0), ("", 1)]
+    model = train(spark.createDataFrame(texts, "text string, part int"))
+    contexts = [sum(ord(c) << 16 * (3 - k) for k, c in enumerate(context)) for context in ("the", "мир", "zzz")]
+    wanted = spark.range(1 << 16).selectExpr(f"explode(array({', '.join(f'{c}L + id' for c in contexts)})) as gram")
+    sums = gram_chances(model, wanted).groupBy(F.shiftright("gram", 16)).agg(*(F.sum(f"p{part}") for part in range(5))).collect()
+    assert len(sums) == 3
+    assert np.allclose([row[1:] for row in sums], 1)
+
+
+def test_other_scripts_are_told_apart_as_latin_is(spark):
+    """Words of Cyrillic letters, made up for the test, against the same letters in disorder."""
+    draw = random.Random(2)
+    words = ["".join(draw.choice("абвгдежзиклмнопрстуф") for _ in range(5)) for _ in range(30)]
+    good = [" ".join(draw.choice(words) for _ in range(80)) for _ in range(60)]
+    bad = ["".join(draw.sample(text, len(text))) for text in good[:20]]
+    documents = spark.createDataFrame([(k, text, "ru") for k, text in enumerate(good + bad)], "doc_id long, text string, lang string")
+    judged = judge_quality(documents, spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id long, quality int, toxic int"))
+    assert {row["doc_id"] for row in judged.filter("not keep").collect()} >= set(range(60, 80))
+    assert judged.filter("keep and doc_id < 60").count() >= 54
 
 
 def test_discounts():
