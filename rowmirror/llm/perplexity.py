@@ -188,7 +188,7 @@ def text_costs(documents: DataFrame, model: dict[int, DataFrame]) -> DataFrame:
 
 
 #: The share of a language's trusted documents that its limit keeps, by how many there are at least.
-QUANTILES = {0: 0.998}
+QUANTILES = {0: 0.9, 100: 0.98}
 #: Every text counts as if so many symbols of its language's usual cost came before it, or chance would decide on short ones.
 USUAL_SYMBOLS = 256
 

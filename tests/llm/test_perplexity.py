@@ -30,6 +30,15 @@ def test_other_scripts_are_told_apart_as_latin_is(spark):
     assert judged.filter("keep and doc_id < 60").count() >= 54
 
 
+def test_one_odd_trusted_document_does_not_raise_the_limit(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    junk = labels.filter("quality = 0").join(documents.filter("lang = 'en'"), "doc_id", "left_semi")
+    odd = junk.orderBy("doc_id").limit(1).select("doc_id", F.lit(1).cast("int").alias("quality"), F.lit(0).cast("int").alias("toxic"))
+    judged = judge_quality(documents, labels.select("doc_id", "quality", "toxic").union(odd))
+    assert judged.join(junk, "doc_id", "left_semi").selectExpr("avg(int(keep))").first()[0] < 0.1
+
+
 def test_discounts():
     assert modified_discounts(0, 0, 0, 0) == (0.5, 0.5, 0.5)
     one, two, three = modified_discounts(100, 40, 20, 12)
