@@ -187,8 +187,11 @@ def text_costs(documents: DataFrame, model: dict[int, DataFrame]) -> DataFrame:
     return chunks.select("chunk", "documents").groupBy("chunk").cogroup(asked.join(costs, "gram").groupBy("asker")).applyInArrow(_score, SCORES)
 
 
-#: The share of a language's trusted documents that its limit keeps, by how many there are at least.
-QUANTILES = {0: 0.9, 100: 0.98}
+#: The share of a language's trusted documents that its limit keeps, by how many there are at
+#: least: always so much less than all that the limit doesn't hang on the last few.
+QUANTILES = {100: 0.98, 20: 0.9, 8: 0.75, 0: 0.5}
+#: A limit set by n documents is raised by a factor of exp(SLACK / (n + 5)), as few don't show how far good ones spread.
+SLACK = 4.0
 #: Every text counts as if so many symbols of its language's usual cost came before it, or chance would decide on short ones.
 USUAL_SYMBOLS = 256
 
@@ -231,7 +234,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     for least, share in sorted(QUANTILES.items()):
         own = F.percentile_approx("perplexity", share, 10_000)
         limit = own if limit is None else F.when(count >= least, own).otherwise(limit)
-    limits = with_perplexity(sample).groupBy(F.col("lang").alias("of")).agg((limit).alias("limit"))
+    limits = with_perplexity(sample).groupBy(F.col("lang").alias("of")).agg((limit * F.exp(SLACK / (count + 5))).alias("limit"))
     return (
         with_perplexity(scores).join(narrow(kept(limits)), F.col("lang").eqNullSafe(F.col("of")), "left")
         .select("doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))

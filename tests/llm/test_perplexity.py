@@ -39,6 +39,18 @@ def test_one_odd_trusted_document_does_not_raise_the_limit(spark, data_dir):
     assert judged.join(junk, "doc_id", "left_semi").selectExpr("avg(int(keep))").first()[0] < 0.1
 
 
+def test_languages_with_few_or_no_trusted_documents_keep_theirs(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    languages = documents.select("doc_id", "lang").join(labels.filter("quality = 1 and toxic = 0"), "doc_id")
+    few = [row["doc_id"] for row in languages.filter("lang = 'fr'").orderBy("doc_id").limit(5).collect()]
+    known = languages.filter(~F.col("lang").isin("de", "fr") | F.col("doc_id").isin(few)).select("doc_id", "quality", "toxic")
+    clean = judge_quality(documents, known).join(languages.select("doc_id"), "doc_id")
+    shares = {row["lang"]: row["kept"] for row in clean.groupBy("lang").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()}
+    assert shares["de"] == 1
+    assert shares["fr"] > 0.9
+
+
 def test_discounts():
     assert modified_discounts(0, 0, 0, 0) == (0.5, 0.5, 0.5)
     one, two, three = modified_discounts(100, 40, 20, 12)
