@@ -125,7 +125,8 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> int:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) of documents and the benchmark items they hold.
 
-    Words are compared in lower case and without punctuation. Items of under
+    Words are compared in lower case and without punctuation; in scripts without
+    spaces, each character is one. Items of under
     five words can't be told from chance and match nothing, as do null and
     empty texts. Rows that repeat an id are looked at one by one, and the pair
     is returned once, with the highest coverage."""

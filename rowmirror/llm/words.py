@@ -1,7 +1,8 @@
 """Hash the words of many texts at once with numpy.
 
 Texts are arrays of UTF-16 code units. A word is a run of letters, marks and
-digits; a character beyond U+FFFF is a word of its own. Lower-case the texts first where case
+digits. Scripts that put no spaces between words, and characters beyond U+FFFF,
+have each character as a word of its own. Lower-case the texts first where case
 should not matter.
 """
 
@@ -17,10 +18,18 @@ SLAB = 1 << 19
 
 #: What a code unit is to a word.
 OUTSIDE, LETTER, ALONE, SECOND_HALF = range(4)
+#: Blocks of scripts without spaces: Thai to Tibetan, Myanmar, Khmer, Tai, Balinese, Chinese, Japanese, Yi and Javanese.
+SPACELESS = [
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x312F), (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+]
 
 
 def _kinds() -> np.ndarray:
     kinds = np.array([LETTER if unicodedata.category(chr(unit))[0] in "LMN" else OUTSIDE for unit in range(1 << 16)], np.uint8)
+    for first, last in SPACELESS:
+        block = kinds[first : last + 1]
+        block[block == LETTER] = ALONE
     kinds[0xD800:0xDC00] = ALONE
     kinds[0xDC00:0xE000] = SECOND_HALF
     return kinds

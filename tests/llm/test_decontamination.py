@@ -62,3 +62,11 @@ def test_finds_passages_in_any_order_and_leaves_others(spark):
     assert sorted(str(r["doc_id"]) for r in clean.collect()) == ["3", "4", "5", "6", "8", "None"]
     assert find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_finds_items_of_scripts_without_spaces(spark):
+    """Sentences made up for the test."""
+    items = ["小明有五个苹果，他给了小红两个，还剩几个？", "太郎は本を三冊買いました。残りはいくらですか。", "แมวสีดำนอนอยู่บนเก้าอี้ตัวใหญ่"]
+    documents = [(k, f"前文。{item}后文") for k, item in enumerate(items)] + [(9, "今天天气很好，我们去公园散步吧。")]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((row["doc_id"], row["item_id"], row["coverage"]) for row in found.collect()) == [(k, k, 1.0) for k in range(3)]
