@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowmirror.functions.envelope import has_case_collision, lower_keys
 from rowmirror.functions.typing import value_converts
 from rowmirror.operators.joins import broadcast_if_small
+from rowmirror.operators.once import with_columns_once
 
 REASONS = ["case_collision", "unknown_column", "null_key", "bad_value"]
 
@@ -46,9 +47,9 @@ def check_images(events: DataFrame, schema: DataFrame) -> DataFrame:
     sharing a lower-cased name, a field the target lacks, a NULL or absent key
     column, a value that does not convert to its column's type."""
     maps = broadcast_if_small(schema) if "types" in schema.columns else broadcast_if_small(schema_maps(schema))
-    joined = events.join(maps, "target", "left")
-    after = F.col("after")
-    image = safe_lower(after)
+    images = {"image": safe_lower(F.col("after")), "before_image": safe_lower(F.col("before"))}
+    joined = with_columns_once(events, images).join(maps, "target", "left")
+    after, image = F.col("after"), F.col("image")
     unknown = F.size(F.array_except(F.map_keys(image), F.col("names"))) > 0
     null_key = F.exists(F.col("key_names"), lambda k: F.try_element_at(image, k).isNull())
     bad = F.exists(
@@ -62,9 +63,4 @@ def check_images(events: DataFrame, schema: DataFrame) -> DataFrame:
         .when(F.coalesce(null_key, F.lit(False)), F.lit("null_key"))
         .when(F.coalesce(bad, F.lit(False)), F.lit("bad_value"))
     )
-    return (
-        joined.withColumn("image", image)
-        .withColumn("before_image", safe_lower(F.col("before")))
-        .withColumn("reason", reason)
-        .drop("names", "types", "key_names")
-    )
+    return with_columns_once(joined, {"reason": reason}).drop("names", "types", "key_names")

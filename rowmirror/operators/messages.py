@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowmirror.functions.envelope import (
     ENVELOPE,
@@ -22,6 +23,7 @@ from rowmirror.functions.envelope import (
     target_name,
     top_level_keys,
 )
+from rowmirror.operators.once import with_columns_once
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -51,21 +53,22 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, images: bool = True) -> DataFrame:
     """Parse messages once into the envelope fields all later steps use.
 
     Unparsable messages stay, with a NULL ``kind`` and NULL fields. ``value``
     gives way to ``kind``, ``target``, ``db``, ``tbl``, ``op``, ``before``,
     ``after``, ``file``, ``file_no``, ``pos``, ``row``, ``snapshot``,
     ``src_ts_ms``, ``ts_ms`` and ``history_record`` (the raw schema-event
-    text); other columns are kept."""
+    text); other columns are kept. Without ``images``, ``before`` and ``after`` are
+    left out, which saves most of the work on wide rows."""
     others = [c for c in messages.columns if c != "value"]
-    keys = top_level_keys(F.col("value"))
-    parsed = messages.select(
-        *others,
-        message_kind(keys).alias("kind"),
-        F.when(keys.isNotNull(), F.from_json(quote_numbers(F.col("value")), ENVELOPE)).alias("e"),
-    )
+    keyed = messages.select(*others, "value", top_level_keys(F.col("value")).alias("_keys"))
+    text = quote_numbers(F.col("value")) if images else F.col("value")
+    envelope = ENVELOPE if images else T.StructType([f for f in ENVELOPE if f.name not in ("before", "after")])
+    event = F.when(F.col("_keys").isNotNull(), F.from_json(text, envelope))
+    parsed = with_columns_once(keyed, {"kind": message_kind(F.col("_keys")), "e": event})
+    image = {name: plain_numbers(F.col(f"e.{name}")).alias(name) for name in ("before", "after")} if images else {}
     return parsed.select(
         *others,
         "kind",
@@ -73,8 +76,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("e.source.db").alias("db"),
         F.col("e.source.table").alias("tbl"),
         F.col("e.op").alias("op"),
-        plain_numbers(F.col("e.before")).alias("before"),
-        plain_numbers(F.col("e.after")).alias("after"),
+        *image.values(),
         F.col("e.source.file").alias("file"),
         file_number(F.col("e.source.file")).alias("file_no"),
         F.col("e.source.pos").alias("pos"),
@@ -86,7 +88,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_distinct(messages: DataFrame) -> DataFrame:
+def decode_distinct(messages: DataFrame, images: bool = True) -> DataFrame:
     """Distinct non-null messages, decoded, with ``msg_offset``,
     ``first_captured_at`` and ``copies``.
 
@@ -94,7 +96,7 @@ def decode_distinct(messages: DataFrame) -> DataFrame:
     fields a job reads and not the text. Kind, target and op are grouped by
     too: filters on them then run before the shuffle."""
     landed = messages.where(F.col("value").isNotNull()).withColumn("digest", F.sha2("value", 256))
-    decoded = decode_messages(landed)
+    decoded = decode_messages(landed, images)
     keys = ["digest", "kind", "target", "op"]
     fields = [c for c in decoded.columns if c not in (*keys, "msg_offset", "captured_at")]
     return decoded.groupBy(*keys).agg(

@@ -27,15 +27,17 @@ from rowmirror.sources.tables import read_catalog, read_messages
 class ChangeLog:
     """Lazy plan over the tables of ``folder`` (binlog_messages, src_tables, src_columns)."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, messages: DataFrame | None = None, dedupe: bool = True):
+    def __init__(self, spark: SparkSession, folder: str | None, messages: DataFrame | None = None, dedupe: bool = True, images: bool = True):
         """``messages`` replaces the landed table (a stream batch, say).
         Without ``dedupe`` every landed copy is decoded in place, with no
         shuffle: right for mirrors, whose merge is unchanged by exact copies,
-        but not for jobs that count messages."""
+        but not for jobs that count messages. Without ``images``, row events
+        come without their before and after images."""
         self.spark = spark
         self.folder = folder
         self._messages = messages
         self.dedupe = dedupe
+        self.images = images
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -44,9 +46,9 @@ class ChangeLog:
     @cached_property
     def decoded(self) -> DataFrame:
         if self.dedupe:
-            return decode_distinct(self.messages)
+            return decode_distinct(self.messages, self.images)
         landed = self.messages.where(F.col("value").isNotNull())
-        return decode_messages(landed.withColumnRenamed("captured_at", "first_captured_at"))
+        return decode_messages(landed.withColumnRenamed("captured_at", "first_captured_at"), self.images)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -57,7 +59,7 @@ class ChangeLog:
         # Only messages with the text historyRecord are decoded for this; the
         # field test on the decoded object then decides. Schema events are few,
         # so this stays small however large the log is.
-        return schema_events(decode_distinct(self.messages.where(F.col("value").contains("historyRecord"))))
+        return schema_events(decode_distinct(self.messages.where(F.col("value").contains("historyRecord")), images=False))
 
     @cached_property
     def catalog(self) -> DataFrame:

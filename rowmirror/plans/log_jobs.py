@@ -18,6 +18,7 @@ from rowmirror.functions.typing import SPARK_TYPES, convert_value, epoch_ms_to_l
 from rowmirror.operators import catalog as cat
 from rowmirror.operators import ddl
 from rowmirror.operators.catalog import AUDIT_COLUMN
+from rowmirror.operators.joins import materialize_small
 from rowmirror.operators.keys import event_key
 from rowmirror.operators.messages import DECODED_COLUMNS
 from rowmirror.operators.messages import dedupe_messages as distinct_messages
@@ -56,23 +57,23 @@ def decode_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def split_events(spark: SparkSession, tables: str) -> DataFrame:
     """Kind of every distinct parsed message ('schema', 'row' or 'other') and its DDL."""
-    return split_kinds(ChangeLog(spark, tables).decoded.where(F.col("kind").isNotNull()))
+    return split_kinds(ChangeLog(spark, tables, images=False).decoded.where(F.col("kind").isNotNull()))
 
 
 def route_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Row events whose lower-cased target is a registered table."""
-    return ChangeLog(spark, tables).routed.select(*EVENT_COLUMNS)
+    return ChangeLog(spark, tables, images=False).routed.select(*EVENT_COLUMNS)
 
 
 def unmatched_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Row events no registered table takes, with the reason, kept as a side output."""
-    return ChangeLog(spark, tables).unmatched.select(*EVENT_COLUMNS, "reason")
+    return ChangeLog(spark, tables, images=False).unmatched.select(*EVENT_COLUMNS, "reason")
 
 
 def select_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Events kept by two capture selections: every table of trade_db and
     member_db (run 1), and only the listed table patterns of them (run 2)."""
-    rows = ChangeLog(spark, tables).rows
+    rows = ChangeLog(spark, tables, images=False).rows
     databases = ["trade_db", "member_db"]
     run1 = keep_tables(rows, databases).withColumn("run", F.lit(1))
     run2 = keep_tables(rows, databases, [r"trade_db\.t_pay_order", r"member_db\.t_mem.*"]).withColumn("run", F.lit(2))
@@ -82,7 +83,7 @@ def select_tables(spark: SparkSession, tables: str) -> DataFrame:
 
 def start_from(spark: SparkSession, tables: str) -> DataFrame:
     """Row events from full history ('initial') and after position (172, 400, 0) ('latest')."""
-    rows = ChangeLog(spark, tables).rows
+    rows = ChangeLog(spark, tables, images=False).rows
     cols = ["target", "op", "file_no", "pos", "row"]
     initial = start_position(rows, "initial").select(F.lit("initial").alias("mode"), *cols)
     latest = start_position(rows, "latest", (172, 400, 0)).select(F.lit("latest").alias("mode"), *cols)
@@ -93,7 +94,7 @@ def filter_ops(spark: SparkSession, tables: str) -> DataFrame:
     """The action of every routed event under each start mode and delete
     policy; skipped events also go to the audit table."""
     combos = [("initial", "ignore"), ("initial", "apply"), ("incremental", "ignore"), ("incremental", "apply")]
-    actions = written(expand_actions(ChangeLog(spark, tables).routed, combos), run_folder(spark, "actions"))
+    actions = written(expand_actions(ChangeLog(spark, tables, images=False).routed, combos), run_folder(spark, "actions"))
     append_audit(actions.where(F.col("action").startswith("skip")))
     return actions.drop("msg_offset")
 
@@ -230,7 +231,7 @@ def top_changed_keys(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
 
 def change_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Row events per target, operation and UTC commit day."""
-    rows = ChangeLog(spark, tables).rows
+    rows = ChangeLog(spark, tables, images=False).rows
     return rows.groupBy("target", "op", _utc_day(F.col("src_ts_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -262,7 +263,7 @@ def _lag_rows(log: ChangeLog) -> DataFrame:
 
 def replication_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Capture and landing delay per table and UTC commit hour."""
-    lags = _lag_rows(ChangeLog(spark, tables))
+    lags = _lag_rows(ChangeLog(spark, tables, images=False))
     return lags.groupBy("target", _utc_hour(F.col("src_ts_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.max("capture_lag").alias("max_capture_lag_ms"),
@@ -274,7 +275,7 @@ def replication_lag(spark: SparkSession, tables: str) -> DataFrame:
 def lag_percentiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 landing lag per table (mergeable sketches,
     relative rank error 1/accuracy)."""
-    lags = _lag_rows(ChangeLog(spark, tables))
+    lags = _lag_rows(ChangeLog(spark, tables, images=False))
     q = F.percentile_approx("land_lag", [0.5, 0.95, 0.99], accuracy)
     return lags.groupBy("target").agg(F.count(F.lit(1)).alias("events"), q.alias("q")).select(
         "target", "events", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")
@@ -292,7 +293,7 @@ def changed_keys_approx(spark: SparkSession, tables: str, rsd: float = 0.01) ->
 
 def table_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """How stale each mirrored table's newest change is against ``as_of``."""
-    routed = ChangeLog(spark, tables).routed.where(F.col("snapshot") == "false")
+    routed = ChangeLog(spark, tables, images=False).routed.where(F.col("snapshot") == "false")
     last = routed.groupBy("target").agg(F.max("src_ts_ms").alias("ms"))
     stale = ((F.lit(_as_of_ms(as_of)) - F.col("ms")) / F.lit(1000)).cast("bigint")
     return last.select(
@@ -310,7 +311,7 @@ def freshness_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
     The hourly grid has one row per table and hour, so the running maximum
     over it is bounded by the log's time span, not by its size."""
-    routed = ChangeLog(spark, tables).routed.where(F.col("snapshot") == "false")
+    routed = ChangeLog(spark, tables, images=False).routed.where(F.col("snapshot") == "false")
     hour_of = F.floor(F.col("src_ts_ms") / F.lit(3_600_000)).cast("bigint")
     hourly = routed.groupBy("target", hour_of.alias("h")).agg(F.max("src_ts_ms").alias("last_ms"))
     spans = hourly.groupBy("target").agg(F.min("h").alias("first_h"), F.max("h").alias("last_h"))
@@ -330,7 +331,7 @@ def freshness_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def age_rows(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Change events counted by age label against ``as_of``."""
-    rows = ChangeLog(spark, tables).rows.where(F.col("snapshot") == "false")
+    rows = ChangeLog(spark, tables, images=False).rows.where(F.col("snapshot") == "false")
     age = F.floor((F.lit(_as_of_ms(as_of)) - F.col("src_ts_ms")) / F.lit(1000)).cast("bigint")
     labelled = rows.select(age_label(age, F.col("src_ts_ms")).alias("label"))
     return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("events"))
@@ -355,24 +356,20 @@ def field_presence(spark: SparkSession, tables: str) -> DataFrame:
     as null, or lacks it."""
     log = ChangeLog(spark, tables)
     events = log.routed.where(F.col("op").isin("c", "u", "r"))
-    names = F.array_distinct(F.transform(F.map_keys("after"), lambda k: F.lower(k)))
-    nulls = F.array_distinct(
-        F.transform(F.filter(F.map_entries("after"), lambda e: e["value"].isNull()), lambda e: F.lower(e["key"]))
-    )
-    per = events.select("target", names.alias("names"), nulls.alias("nulls"))
-    totals = per.groupBy("target").agg(F.count(F.lit(1)).alias("total"))
-    carried = per.select("target", F.explode("names").alias("column")).groupBy("target", "column").agg(
-        F.count(F.lit(1)).alias("carried")
-    )
-    nulled = per.select("target", F.explode("nulls").alias("column")).groupBy("target", "column").agg(
-        F.count(F.lit(1)).alias("null_valued")
-    )
+    # One pass counts images (a nameless mark), fields carried and fields carried as null.
+    mark = lambda column, null: F.struct(column.alias("column"), F.lit(null).alias("null"))
+    nulls = F.filter(F.map_entries("after"), lambda e: e["value"].isNull())
+    marks = F.array_distinct(F.concat(
+        F.transform(F.map_keys("after"), lambda k: mark(F.lower(k), False)), F.transform(nulls, lambda e: mark(F.lower(e["key"]), True))
+    ))
+    image = F.array(mark(F.lit(None).cast("string"), False))
+    pairs = events.select("target", F.explode(F.concat(image, F.coalesce(marks, F.array()))).alias("m"))
+    counts = materialize_small(pairs.groupBy("target", "m.column").agg(
+        F.count_if(~F.col("m.null")).alias("carried"), F.count_if("m.null").alias("null_valued")
+    ))
     columns = log.evolved.where(F.col("name") != AUDIT_COLUMN).select("target", F.col("name").alias("column"))
-    out = (
-        columns.join(totals, "target")
-        .join(carried, ["target", "column"], "left")
-        .join(nulled, ["target", "column"], "left")
-    )
+    totals = counts.where(F.col("column").isNull()).select("target", F.col("carried").alias("total"))
+    out = columns.join(totals, "target").join(counts, ["target", "column"], "left")
     c = F.coalesce("carried", F.lit(0))
     return out.select(
         "target",
