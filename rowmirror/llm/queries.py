@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmirror.llm import decontamination, mixing, neighbours, packing, perplexity, secrets, shards, simhash, url_filter, warc
+from rowmirror.llm import centroids, decontamination, divergence, lines, mixing, neighbours, packing, perplexity, secrets, shards, simhash, url_filter, warc
 from rowmirror.llm.tables import kept, table
 from rowmirror.storage import run_folder
 
@@ -91,3 +91,20 @@ def well_written_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that read like trusted text of their language, with their perplexity and its limit."""
     judged = perplexity.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.filter("keep").drop("keep")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after ten rounds from eight centroids."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, seed=3, dimensions=64)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses as other documents hold them too, and the hash of what it keeps."""
+    documents = table(spark, folder, "documents")
+    return lines.keep_lines(documents, lines.keep_bitmaps(documents)).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
