@@ -94,20 +94,19 @@ def build_trees(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.nda
     return values, nodes[:, 0], levels[::-1]
 
 
-def price_pairs(one: np.ndarray, other: np.ndarray, roots: np.ndarray, levels: list[np.ndarray], price) -> np.ndarray:
-    """For each pair of trees ``one[k]`` and ``other[k]``, the sum of ``price(k, leaf, leaf)`` over their leaves.
+def price_pairs(one: int, others: np.ndarray, roots: np.ndarray, levels: list[np.ndarray], price) -> np.ndarray:
+    """For tree ``one`` and each of ``others``, the sum of ``price(k, leaf, leaf)`` over their leaves.
 
     Both trees are walked down together; a pair of nodes met again at a level is the same entry."""
-    pair, a, b, ways = np.arange(len(one)), roots[one], roots[other], []
+    pair, a, b, ways = np.arange(len(others)), np.full(len(others), roots[one]), roots[others], []
     for children in levels:
-        steps = np.concatenate([np.stack([pair, children[a, side], children[b, side]], axis=1) for side in (0, 1)])
-        order = np.lexsort(steps.T)
-        steps = steps[order]
-        fresh = np.concatenate([[True], (steps[1:] != steps[:-1]).any(axis=1)])
-        at = np.empty(len(order), np.int64)
-        at[order] = np.cumsum(fresh) - 1
+        below, nodes = children[a], children[b]
+        many = int(max(below.max(), nodes.max())) + 1
+        steps = np.concatenate([(pair * many + below[:, side]) * many + nodes[:, side] for side in (0, 1)])
+        steps, at = np.unique(steps, return_inverse=True)
         ways.append(at)
-        pair, a, b = steps[fresh].T
+        rest, b = divmod(steps, many)
+        pair, a = divmod(rest, many)
     prices = price(pair, a, b)
     for at in reversed(ways):
         half = len(at) // 2
@@ -125,25 +124,31 @@ def _audit_block(listed: int):
         heads = table.filter(pc.is_null(table.column("term")))
         groups = heads.column("source").to_pylist()  # None is the whole language
         sizes = heads.column("uses").to_pylist()
-        rows = table.filter(pc.is_valid(table.column("term")))
-        words, word_at = np.unique(np.array(rows.column("term").to_pylist(), object), return_inverse=True)
+        rows = table.filter(pc.is_valid(table.column("term"))).combine_chunks()
+        coded = rows.column("term").combine_chunks().dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        words, place = coded.dictionary.take(pa.array(order)), np.argsort(order)
         counts = np.zeros((len(groups), len(words)), np.int64)
-        number = {group: k for k, group in enumerate(groups)}
-        counts[[number[s] for s in rows.column("source").to_pylist()], word_at] = rows.column("uses").to_numpy()
+        number = pc.index_in(rows.column("source"), value_set=pa.array(groups, pa.string())).to_numpy()
+        counts[number, place[coded.indices.to_numpy()]] = rows.column("uses").to_numpy()
 
-        whole, out = number[None], []
+        whole, out = groups.index(None), []
         sources = np.array([k for k in range(len(groups)) if k != whole], np.int64)
-        one, other = (side.ravel() for side in np.meshgrid(sources, sources, indexing="ij"))
-        one, other = one[one != other], other[one != other]
-        if len(one):
-            totals = np.zeros(len(one), np.int64)
+        if len(words):
+            values, roots, levels = build_trees(counts)
+            shares = np.stack([share(np.maximum(values, 0), size, terms) for size in sizes])
+        for at, one in enumerate(sources[:-1]):
+            others, totals = sources[at + 1 :], np.zeros((len(sources) - at - 1, 2), np.int64)
             if len(words):
-                values, roots, levels = build_trees(counts)
-                shares = np.stack([share(np.maximum(values, 0), size, terms) for size in sizes])
-                # Leaves of -1 fill the tree up; both sources have them at the same places.
-                price = lambda pair, a, b: np.where(values[a] < 0, 0, divergence(shares[one[pair], a], shares[other[pair], b]))
-                totals = price_pairs(one, other, roots, levels, price)
-            out += [(lang, groups[a], "pair", groups[b].encode(), int(total)) for a, b, total in zip(one, other, totals)]
+                def price(pair: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                    """Both divergences of a pair of leaves; those that fill the tree up (-1) have none."""
+                    p, q = shares[one, a], shares[others[pair], b]
+                    return np.where(values[a] < 0, 0, [divergence(p, q), divergence(q, p)]).T
+
+                totals = price_pairs(one, others, roots, levels, price)
+            for other, (there, back) in zip(others, totals.tolist()):
+                out.append((lang, groups[one], "pair", groups[other].encode(), there))
+                out.append((lang, groups[other], "pair", groups[one].encode(), back))
         usual = share(counts[whole], sizes[whole], terms) if len(words) else None
         for k in sources if len(words) else ():
             used = np.flatnonzero(counts[k])
@@ -151,7 +156,7 @@ def _audit_block(listed: int):
             ahead = p > q
             used, lead = used[ahead], divergence(p[ahead], q[ahead])
             first = np.lexsort([used, -lead])[:listed]  # words are sorted by their bytes
-            out += [(lang, groups[k], "term", words[used[j]], int(lead[j])) for j in first]
+            out += [(lang, groups[k], "term", words[used[j]].as_py(), int(lead[j])) for j in first]
         columns = list(zip(*out)) or [[]] * 5
         types = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64()]
         return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)], names)
@@ -173,10 +178,13 @@ def audit_sources(documents: DataFrame, fewest: int = FEWEST, listed: int = LIST
     named = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
     texts = named.withColumn("text", F.col("text").cast("binary"))
     counted = map_batches(texts, _count_terms, "lang string, source string, term binary, uses long, docs long")
-    uses = kept(counted.groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
-    terms = uses.groupBy("lang", "term").agg(F.sum("uses").alias("all_uses"), F.sum("docs").alias("docs")).filter(F.col("docs") >= fewest).drop("docs")
-    terms = kept(terms)
-    known = uses.drop("docs").join(terms.select("lang", "term"), ["lang", "term"])
+    # One shuffle serves all sums by source, by term and by language: a term comes at most once per source from most tasks.
+    uses = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    known = kept(uses.select(
+        "lang", "source", "term", "uses", F.sum("uses").over(term).alias("all_uses"), F.sum("docs").over(term).alias("docs"),
+        (F.row_number().over(term.orderBy("source")) == 1).alias("first")).filter(F.col("docs") >= fewest).drop("docs"))
+    terms = known.filter("first")
 
     # One row per language and per source from here: every source that occurs, its size in known terms, and blocks for the terms.
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_uses").alias("size"))

@@ -63,8 +63,7 @@ def test_equal_subtrees_are_priced_once():
     priced = []
     price = lambda pair, a, b: priced.append(len(pair)) or np.abs(values[a] - values[b])
     values, roots, levels = build_trees(counts)
-    sums = price_pairs(np.array([0, 0, 1]), np.array([1, 0, 2]), roots, levels, price)
-    assert sums.tolist() == [4, 0, 8] and priced[0] <= 10
+    assert price_pairs(1, np.array([0, 1, 2]), roots, levels, price).tolist() == [4, 0, 8] and priced[0] <= 10
 
 
 def test_long_texts_are_cut_between_terms(monkeypatch):
