@@ -22,7 +22,7 @@ HOT_LINES = 1000
 #: Bits of the hash by which rows are first counted to find hot lines.
 COUNTED_BITS = 16
 #: Bitmap words sent to every task at most (about 16 bytes each).
-SENT_WORDS = 2_000_000
+SENT_WORDS = 1_000_000
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -70,7 +70,7 @@ def keep_bitmaps(documents: DataFrame, shortest: int = SHORTEST, fewest: int = F
 
     bit = F.expr("shiftleft(1L, cast(position % 64 as int))")
     words = dropped.groupBy("_doc", "_text", F.expr("position div 64").cast("int").alias("word")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
-    return words.groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+    return kept(words.groupBy("_doc", "_text").agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("bitmap")))
 
 
 def _hot_lines(rows: DataFrame) -> DataFrame:
