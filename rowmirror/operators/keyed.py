@@ -73,20 +73,6 @@ def delete_report(commits: DataFrame) -> DataFrame:
     )
 
 
-def change_report(commits: DataFrame) -> DataFrame:
-    """Per commit and partition among its rows: keys it added, replaced and
-    removed, and keys the partition holds after it."""
-    before, after = F.col("stored_before"), F.col("stored_after")
-    changes = key_history(commits).groupBy("commit_no", "partition_path").agg(
-        F.count_if(~before & after).alias("inserted"),
-        F.count_if(before & after).alias("updated"),
-        F.count_if(before & ~after).alias("deleted"),
-    )
-    # One row per commit and partition here.
-    so_far = Window.partitionBy("partition_path").orderBy("commit_no").rowsBetween(Window.unboundedPreceding, 0)
-    return changes.withColumn("rows", F.sum(F.col("inserted") - F.col("deleted")).over(so_far))
-
-
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store rows partitioned by partition_path; an overwrite replaces only the
     partitions present in ``rows``."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmirror.operators import keyed
+from rowmirror.operators.commit_log import KeyedTable
 from rowmirror.operators.store import path_exists
 from rowmirror.sources.tables import read_table
 from rowmirror.storage import run_folder
@@ -26,6 +27,13 @@ def _commit_to_new_table(spark: SparkSession, rows: DataFrame, name: str) -> Dat
     return spark.read.schema(rows.schema).parquet(path).select(*keyed.TABLE_COLUMNS)
 
 
+def _committed(spark: SparkSession, tables: str, name: str) -> KeyedTable:
+    """A new stored table with every recorded commit applied to it, one after the other."""
+    table = KeyedTable(spark, f"{run_folder(spark, name)}/table")
+    table.apply(_commits(spark, tables))
+    return table
+
+
 def insert_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every row of every insert commit appended with no key lookup; repeated
     rows are stored twice. Appends commute, so the commits go in one write."""
@@ -43,7 +51,7 @@ def upsert_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def keyed_table_commits(spark: SparkSession, tables: str) -> DataFrame:
     """The table after all insert, upsert and delete commits in order."""
-    return _commit_to_new_table(spark, keyed.apply_commits(_commits(spark, tables)), "keyed_table_commits")
+    return _committed(spark, tables, "keyed_table_commits").rows()
 
 
 def delete_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +61,13 @@ def delete_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def update_stored_table(spark: SparkSession, tables: str) -> DataFrame:
     """What each commit changed in every partition it touches, and the rows the partition then holds."""
-    return keyed.change_report(_commits(spark, tables))
+    return _committed(spark, tables, "update_stored_table").log().select(
+        "commit_no", "partition_path", "inserted", "updated", "deleted", "rows")
+
+
+def change_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """What each commit did to each key, with the versions before and after, so that other tables can follow."""
+    return _committed(spark, tables, "change_feed").changes()
 
 
 def bucket_table(spark: SparkSession, tables: str, buckets: int = 16) -> DataFrame:
