@@ -111,7 +111,7 @@ def state_schema(spec: TargetSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def event_rows(events: DataFrame, spec: TargetSpec, stamp: str, groups: tuple[str, ...] = ()) -> DataFrame:
+def event_rows(events: DataFrame, spec: TargetSpec, stamp: str | Column, groups: tuple[str, ...] = ()) -> DataFrame:
     """Events of one target in merge form: typed key, per column the value and
     the order at which the event sets it, and the row order.
 
@@ -133,7 +133,7 @@ def event_rows(events: DataFrame, spec: TargetSpec, stamp: str, groups: tuple[st
     cols += [
         order.alias(ORDER),
         is_delete.alias(DELETED),
-        F.lit(stamp).alias(AUDIT_COLUMN),
+        (stamp if isinstance(stamp, Column) else F.lit(stamp)).alias(AUDIT_COLUMN),
         F.lit(True).alias(TOUCHED),
     ]
     rows = events.where(F.col("action").isin("upsert", "delete")).select(*cols)

@@ -44,6 +44,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders whose path matches a pattern with ``*``, found by one listing."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [f.getPath().toString() for f in found or [] if f.isDirectory()]
+
+
 def definitions_path(root: str) -> str:
     return f"{root}/_definitions"
 
