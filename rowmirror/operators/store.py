@@ -9,6 +9,8 @@ also registered in the Spark catalog with its comments and key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,24 +108,83 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table(spark: SparkSession, spec: TargetSpec, path: str, database: str = DATABASE) -> None:
-    """Register the mirror stored at ``path`` under its name, in place of an
-    earlier one: a view of the live rows with the column comments and the key,
-    over a table of the stored rows. No stored row is touched."""
+def _ddl_fields(fields: list[T.StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def stored_name(spark: SparkSession, target: str, database: str = DATABASE) -> str | None:
+    """The catalog table whose rows the registered mirror ``target`` shows; None if there is no such mirror."""
+    if not spark.catalog.tableExists(f"{database}.`{target}`"):
+        return None
+    found = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.`{target}`").collect() if r["key"] == "stored"]
+    return found[0] if found else f"{target}_stored"
+
+
+def create_stored(spark: SparkSession, spec: TargetSpec, path: str, database: str = DATABASE) -> str:
+    """A catalog table, under a new name, of the mirror rows stored at ``path``. Readers don't see it yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    view, stored = f"{database}.`{spec.target}`", f"{database}.`{spec.target}_stored`"
-    spark.sql(f"DROP VIEW IF EXISTS {view}")
-    spark.sql(f"DROP TABLE IF EXISTS {stored}")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state_schema(spec))
-    spark.sql(f"CREATE TABLE {stored} ({fields}) USING parquet PARTITIONED BY (`{BUCKET}`) LOCATION {_quote(path)}")
+    name = f"{spec.target}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {database}.`{name}` ({_ddl_fields(state_schema(spec).fields)}) USING parquet PARTITIONED BY (`{BUCKET}`) LOCATION {_quote(path)}")
     if path_exists(spark, path):
-        spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {database}.`{name}` RECOVER PARTITIONS")
+    return name
+
+
+def add_columns(spark: SparkSession, name: str, spec: TargetSpec, database: str = DATABASE) -> None:
+    """Add to the catalog table ``name`` the columns of ``spec`` that it lacks; rows stored before read NULL in them."""
+    has = {c.lower() for c in spark.table(f"{database}.`{name}`").columns}
+    new = [f for f in state_schema(spec) if f.name.lower() not in has]
+    if new:
+        spark.sql(f"ALTER TABLE {database}.`{name}` ADD COLUMNS ({_ddl_fields(new)})")
+
+
+def move_stored(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> None:
+    """Let the catalog table ``name`` hold the rows stored at ``path`` instead."""
+    partitions = [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {database}.`{name}`").collect()]
+    if partitions:
+        listed = ", ".join(f"PARTITION (`{BUCKET}` = {p.split('=')[1]})" for p in partitions)  # one a bucket
+        spark.sql(f"ALTER TABLE {database}.`{name}` DROP {listed}")
+    spark.sql(f"ALTER TABLE {database}.`{name}` SET LOCATION {_quote(path)}")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {database}.`{name}` RECOVER PARTITIONS")
+
+
+def show_mirror(spark: SparkSession, spec: TargetSpec, name: str, database: str = DATABASE) -> None:
+    """Let readers of the mirror see the live rows of catalog table ``name``, with comments and key.
+
+    This is one change of the view they read, so they have the old rows until then and
+    the new ones after it. No stored row is touched."""
+    before = stored_name(spark, spec.target, database)
     names = spec.mirror_columns()
     columns = ", ".join(f"`{n}` COMMENT {_quote(spec.comments.get(n, n))}" for n in names)
+    properties = f"'primary_key' = {_quote(','.join(spec.key))}, 'buckets' = '{spec.buckets}', 'stored' = {_quote(name)}"
     spark.sql(
-        f"CREATE VIEW {view} ({columns}) TBLPROPERTIES ('primary_key' = {_quote(','.join(spec.key))}, 'buckets' = '{spec.buckets}') "
-        f"AS SELECT {', '.join(f'`{n}`' for n in names)} FROM {stored} WHERE NOT `{DELETED}`"
+        f"CREATE OR REPLACE VIEW {database}.`{spec.target}` ({columns}) TBLPROPERTIES ({properties}) "
+        f"AS SELECT {', '.join(f'`{n}`' for n in names)} FROM {database}.`{name}` WHERE NOT `{DELETED}`"
     )
+    if before not in (None, name):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.`{before}`")
+
+
+def register_table(spark: SparkSession, spec: TargetSpec, path: str, database: str = DATABASE) -> None:
+    """Register the mirror stored at ``path`` under its name, in place of an earlier one."""
+    show_mirror(spark, spec, create_stored(spark, spec, path, database), database)
+
+
+def evolve_mirrors(spark: SparkSession, created: dict[str, TargetSpec], evolved: dict[str, TargetSpec], root: str, database: str = DATABASE) -> list[str]:
+    """Alter every registered mirror whose table gained columns, and keep the new definitions below ``root``.
+
+    A mirror that isn't registered yet is first created empty, as its source
+    table was. Returns the targets that changed."""
+    changed = [target for target, spec in sorted(evolved.items()) if spec.names != created[target].names]
+    missing = [created[target] for target in changed if stored_name(spark, target, database) is None]
+    write_empty_mirrors(spark, missing, root, database)
+    for target in changed:
+        name = stored_name(spark, target, database)
+        add_columns(spark, name, evolved[target], database)
+        show_mirror(spark, evolved[target], name, database)
+    write_definitions(spark, [evolved[target] for target in changed], root)
+    return changed
 
 
 def write_empty_mirrors(spark: SparkSession, specs: list[TargetSpec], root: str, database: str = DATABASE) -> None:

@@ -25,6 +25,7 @@ from rowmirror.operators.messages import dedupe_messages as distinct_messages
 from rowmirror.operators.messages import split_events as split_kinds
 from rowmirror.operators.quarantine import append_audit, audit_summary, rejected_messages
 from rowmirror.operators.prefix import out_of_order_flags
+from rowmirror.operators.store import evolve_mirrors
 from rowmirror.operators.routing import filter_ops as expand_actions
 from rowmirror.operators.routing import select_tables as keep_tables
 from rowmirror.operators.routing import start_from as start_position
@@ -182,8 +183,11 @@ def map_added_types(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def evolve_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Each registered mirror's columns after the whole log."""
-    return ChangeLog(spark, tables).evolved.select("target", "name", "type", "position", "added")
+    """Each registered mirror's columns after the whole log. The stored tables of
+    mirrors that gained columns are altered, and their definitions kept."""
+    log = ChangeLog(spark, tables)
+    evolve_mirrors(spark, log.catalog_specs, log.all_specs, run_folder(spark, "evolved"))
+    return log.evolved.select("target", "name", "type", "position", "added")
 
 
 def schema_versions(spark: SparkSession, tables: str) -> DataFrame:

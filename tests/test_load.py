@@ -6,8 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rowmirror.plans import keyed_jobs, mirrors, source_jobs
+from rowmirror.operators.store import evolve_mirrors, read_definitions
+from rowmirror.plans import keyed_jobs, log_jobs, mirrors, source_jobs
+from rowmirror.plans.changelog import ChangeLog
 from rowmirror.sources.tables import SCHEMAS, TRIP_COMMITS
+from rowmirror.storage import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +68,36 @@ def test_partition_values_stay_text(spark, empty):
     spark.createDataFrame([row], TRIP_COMMITS).write.parquet(f"{folder}/trip_commits.parquet")
     for job in (keyed_jobs.insert_rows, keyed_jobs.upsert_rows, keyed_jobs.keyed_table_commits):
         assert job(spark, folder).first()["partition_path"] == "0301"
+
+
+def test_a_failed_load_leaves_readers_the_old_rows(spark, small, monkeypatch):
+    before = sorted(source_jobs.load_and_follow(spark, small).select("order_id", "status").collect())
+
+    def failing(*args, **kwargs):
+        raise RuntimeError("made to fail")
+
+    for step in ("load_source", "write_state", "move_stored", "write_definitions", "show_mirror"):
+        with monkeypatch.context() as patch:
+            patch.setattr(source_jobs, step, failing)
+            with pytest.raises(RuntimeError):
+                source_jobs.load_and_follow(spark, small)
+        assert sorted(spark.table("mirror.trade_db_t_pay_order").select("order_id", "status").collect()) == before
+
+
+def test_stored_tables_gain_columns(spark, small):
+    """Rows stored before a column was added read NULL in it, and a restart finds the new definition."""
+    source_jobs.bootstrap_tables(spark, small)
+    orders = spark.table("mirror.trade_db_t_pay_order")
+    assert "risk_level" not in orders.columns
+    rows = orders.count()
+    added = {(r["target"], r["name"]) for r in log_jobs.evolve_table(spark, small).where("added").collect()}
+    assert ("trade_db_t_pay_order", "risk_level") in added
+    for target, name in added:
+        assert name in spark.table(f"mirror.{target}").columns
+    orders = spark.table("mirror.trade_db_t_pay_order")
+    assert orders.count() == rows == orders.where("risk_level IS NULL").count()
+    log = ChangeLog(spark, small)
+    root = run_folder(spark, "definitions")
+    changed = evolve_mirrors(spark, log.catalog_specs, log.all_specs, root)
+    stored = {(r["target"], r["name"]) for r in read_definitions(spark, root).collect()}
+    assert added <= stored and {target for target, _ in added} == set(changed)
