@@ -122,6 +122,37 @@ def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> int:
     return int((~free_item).sum())
 
 
+def words_covered(length: int, seeds_at: np.ndarray) -> np.ndarray:
+    """Which of an item's words lie in the seeds that start at ``seeds_at``."""
+    covered = np.zeros(length, bool)
+    for k in range(SEED_WORDS):
+        covered[seeds_at + k] = True
+    return covered
+
+
+def may_cover(item: np.ndarray, text: np.ndarray, coverage: float) -> bool:
+    """Whether enough of an item's words lie in seeds that a text has; tiles cover no others."""
+    shared = np.isin(window_hashes(item, SEED_WORDS), window_hashes(text, SEED_WORDS))
+    return words_covered(len(item), np.flatnonzero(shared)).sum() >= len(item) * coverage
+
+
+def _rarer_seeds(batches: Iterator[pa.RecordBatch], coverage: float) -> Iterator[pa.RecordBatch]:
+    """The seeds of each item, listed from the most frequent on, without the first ones that cover too few of its words by themselves."""
+    for batch in batches:
+        items, kept_seeds = [], []
+        for item, length, seeds, places in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            covered, first = np.zeros(length, bool), 0
+            while first < len(seeds):
+                covered[places[first] : places[first] + SEED_WORDS] = True
+                if covered.sum() >= length * coverage:
+                    break
+                first += 1
+            rest = set(seeds[first:])
+            items += [item] * len(rest)
+            kept_seeds += rest
+        yield pa.RecordBatch.from_arrays([pa.array(items, pa.int64()), pa.array(kept_seeds, pa.int64())], ["item", "seed"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) of documents and the benchmark items they hold.
 
@@ -138,20 +169,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COV
     texts = kept(map_batches(read(documents, "doc_id"), lambda batches: _scan(batches, wanted.value), schema)
                  .withColumn("text", F.monotonically_increasing_id()))
 
-    # A seed covers five words at most, so an item needs a fifth of its covered words as shared seeds.
-    seeds = items.select("item", F.size("words").alias("length"), F.explode("seeds").alias("seed")).groupBy("item", "length", "seed").count()
-    pairs = (
-        texts.select("text", F.explode(F.array_distinct("seeds")).alias("seed")).join(narrow(seeds), "seed")
-        .groupBy("text", "item", "length").agg(F.sum("count").alias("shared"))
-        .filter(F.col("shared") * SEED_WORDS >= F.col("length") * coverage).select("text", "item")
-    )
+    # A text that holds an item has one of its rarer seeds, so frequent openings join nothing.
+    seeds = kept(items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("at", "seed")))
+    hits = kept(texts.select("text", F.explode(F.array_distinct("seeds")).alias("seed")).join(narrow(seeds.select("seed").distinct()), "seed", "left_semi"))
+    often = hits.groupBy("seed").agg(F.count("*").alias("texts"))
+    found = seeds.join(narrow(often), "seed").groupBy("item", "length").agg(F.array_sort(F.collect_list(F.struct((-F.col("texts")).alias("rare"), "seed", "at"))).alias("found"))
+    rarer = map_batches(found.select("item", "length", "found.seed", "found.at"), lambda batches: _rarer_seeds(batches, coverage), "item long, seed long")
+    pairs = hits.join(narrow(kept(rarer)), "seed").select("text", "item").distinct()
     sides = pairs.join(texts.select("text", F.col("id").alias("doc_id"), F.col("words").alias("there")), "text").join(
         items.select("item", F.col("id").alias("item_id"), "words"), "item").select("doc_id", "item_id", "words", "there")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sequences = zip(*([np.asarray(x.values).view(np.uint64) for x in batch[name]] for name in ("words", "there")))
-            shares = [tile(item, text) / len(item) for item, text in sequences]
+            shares = [tile(item, text) / len(item) if may_cover(item, text, coverage) else 0.0 for item, text in sequences]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(shares, pa.float64())], ["doc_id", "item_id", "coverage"])
 
     covered = map_batches(sides, cover, "doc_id long, item_id long, coverage double")

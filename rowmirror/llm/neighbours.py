@@ -21,6 +21,8 @@ from rowmirror.llm.tables import kept, map_batches
 
 #: Different vectors in a shard, and queries that search a shard in one task.
 SHARD_ROWS, QUERY_ROWS = 32_768, 200_000
+#: Vectors of a shard differ in length by this power of two at most.
+LENGTH_STEP = 3
 #: Neighbours of a vector, the width of the beam when building and searching, and how relaxed pruning is.
 DEGREE, BUILD_BEAM, SEARCH_BEAM, RELAXED = 32, 48, 128, 1.2
 #: Back edges may bring a vector to so many neighbours before it is pruned to DEGREE again.
@@ -123,7 +125,9 @@ def entry_point(points: np.ndarray) -> int:
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     """Vectors with one more component that makes them equally long, so that
-    the nearest to a query is that with the largest inner product."""
+    the nearest to a query is that with the largest inner product. Only their
+    directions and relative lengths matter, so the longest component becomes 1."""
+    vectors = vectors / np.abs(vectors).max()
     squares = (vectors**2).sum(axis=1)
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]).astype(np.float32)
 
@@ -146,7 +150,11 @@ def build_index(vectors: DataFrame, nearest: int, shard_rows: int = SHARD_ROWS)
         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
     shards = max(1, -(-points.count() // shard_rows))
-    dealt = points.select(F.size("vector").alias("dim"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "vector", "ids")
+    # Vectors of a shard are about equally long: a much longer one would drown the differences of the others.
+    most = F.array_max(F.transform("vector", F.abs))
+    length = F.log2(most) + F.log2(F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / most) * (x / most))) / 2
+    shard = F.floor(length / LENGTH_STEP) * shards + F.pmod(F.xxhash64("vector"), F.lit(shards))
+    dealt = points.select(F.size("vector").alias("dim"), shard.cast("int").alias("shard"), "vector", "ids")
 
     def build(shard: pa.Table) -> pa.Table:
         points = _lifted(_matrix(shard["vector"]))
@@ -206,7 +214,8 @@ def _answer(asked: pa.RecordBatch, vectors, points, edges, start, ids, nearest:
     for first in range(0, asked.num_rows, BATCH):
         part = asked.slice(first, BATCH)
         queries = _matrix(part["vector"])
-        flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        # The length of a query changes none of its ranks.
+        flat = np.column_stack([queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))]).astype(np.float32)
         for own, query, found in zip(part["id"].to_pylist(), queries, beam_search(points, edges, start, flat, beam)):
             found = found[found >= 0]
             scores = vectors[found] @ query

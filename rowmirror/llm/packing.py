@@ -27,8 +27,6 @@ from rowmirror.llm.tables import map_batches
 LENGTH = 2048
 #: Tokens a task packs together. More fill the rows better, and need more memory.
 WINDOW = 1 << 22
-#: Characters encoded at a time.
-BLOCK = 1 << 16
 #: The pattern that splits text before byte pairs are merged; the vocabulary was made with it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,18 +40,6 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """Token ids of a text, in blocks that end before a space, as very long runs of one kind are slow."""
-    if len(text) <= BLOCK:
-        return encoding.encode_ordinary(text)
-    tokens, at = [], 0
-    while at < len(text):
-        end = len(text) if len(text) - at <= BLOCK else max(text.rfind(" ", at + 1, at + BLOCK), 0) or at + BLOCK
-        tokens += encoding.encode_ordinary(text[at:end])
-        at = end
-    return tokens
-
-
 class Room:
     """Rows by the room left in them, in a segment tree whose nodes tell whether any row lies below."""
 
@@ -149,7 +135,7 @@ def pack_tokens(documents: DataFrame, vocabulary: str | None = None, length: int
         held, size = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                held.append((doc, np.array([*encode(encoding, text.as_py() or ""), end], kind)))
+                held.append((doc, np.array([*encoding.encode_ordinary(text.as_py() or ""), end], kind)))
                 size += len(held[-1][1])
                 if size >= WINDOW:
                     yield from _pack(held, length, end)

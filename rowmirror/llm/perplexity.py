@@ -187,9 +187,9 @@ def text_costs(documents: DataFrame, model: dict[int, DataFrame]) -> DataFrame:
     return chunks.select("chunk", "documents").groupBy("chunk").cogroup(asked.join(costs, "gram").groupBy("asker")).applyInArrow(_score, SCORES)
 
 
-#: The share of a language's trusted documents that its limit keeps, by how many there are at
-#: least: always so much less than all that the limit doesn't hang on the last few.
-QUANTILES = {100: 0.98, 20: 0.9, 8: 0.75, 0: 0.5}
+#: A language's limit leaves out its LEFT_OUT highest trusted documents, so that it doesn't hang on the last
+#: few, but keeps at least the first and at most the second of these shares of them (in hundredths).
+LEFT_OUT, LEAST_KEPT, MOST_KEPT = 2, 50, 98
 #: A limit set by n documents is raised by a factor of exp(SLACK / (n + 5)), as few don't show how far good ones spread.
 SLACK = 4.0
 #: Every text counts as if so many symbols of its language's usual cost came before it, or chance would decide on short ones.
@@ -230,11 +230,13 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         perplexity = F.exp((F.col("cost") + padding) / F.greatest(size, F.lit(1)))
         return rows.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("perplexity", perplexity).drop("of", "usual")
 
-    count, limit = F.count("*"), None
-    for least, share in sorted(QUANTILES.items()):
-        own = F.percentile_approx("perplexity", share, 10_000)
-        limit = own if limit is None else F.when(count >= least, own).otherwise(limit)
-    limits = with_perplexity(sample).groupBy(F.col("lang").alias("of")).agg((limit * F.exp(SLACK / (count + 5))).alias("limit"))
+    shares = [share / 100 for share in range(LEAST_KEPT, MOST_KEPT + 1)]
+    spread = with_perplexity(sample).groupBy(F.col("lang").alias("of")).agg(
+        F.count("*").alias("count"), F.percentile_approx("perplexity", shares, 10_000).alias("at"))
+    # Between two hundredths the limit is in between, so one more document hardly moves it.
+    share = F.least(F.greatest(100 - 100 * LEFT_OUT / F.col("count"), F.lit(LEAST_KEPT)), F.lit(MOST_KEPT)) - LEAST_KEPT
+    low, high = F.get("at", F.floor(share).cast("int")), F.get("at", F.ceil(share).cast("int"))
+    limits = spread.select("of", ((low + (high - low) * (share - F.floor(share))) * F.exp(SLACK / (F.col("count") + 5))).alias("limit"))
     return (
         with_perplexity(scores).join(narrow(kept(limits)), F.col("lang").eqNullSafe(F.col("of")), "left")
         .select("doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))

@@ -47,7 +47,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it reads back from WARC archives written for it."""
     archive = run_folder(spark, "warc")
     warc.write_warc(table(spark, folder, "pages"), archive)
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     records = kept(warc.read_warc(spark, archive).select(
         page("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
         F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "whole"))

@@ -45,8 +45,8 @@ DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\
 #: Powers of ten: a day in the last two centuries, a start on the keyboard, one more character, one more segment.
 DATE_COST, KEY_COST, CHARACTER_COST, SEGMENT_COST = math.log10(365 * 200), math.log10(47), 1.0, 0.3
 LONGEST_WORD = 24
-#: Values beyond this length are cut into parts whose costs add up.
-PART = 256
+#: Characters of the longest unit that a guesser repeats.
+LONGEST_UNIT = 32
 
 
 def _neighbours() -> set[str]:
@@ -59,48 +59,61 @@ NEIGHBOURS = _neighbours()
 
 
 def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> float:
-    """log10 of the guesses that ``value`` takes, or of ``enough`` guesses once
-    it proves to take so many; ``ranks`` numbers the dictionary from 1."""
-    total = 0.0
-    for at in range(0, len(value), PART):
-        total += _part_cost(value[at : at + PART], ranks)
-        if total >= enough:
-            break
-    return total
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes, or
+    at least ``enough`` once it proves to take so many; ``ranks`` numbers the
+    dictionary from 1.
 
+    Segments are words, dates, walks over the keyboard, repeats of a unit of up
+    to LONGEST_UNIT characters, which costs what the unit does, and anything
+    else character by character. Time grows with the length of the value."""
+    return _cost(value, ranks, enough, {})
 
-def _part_cost(value: str, ranks: dict[str, int]) -> float:
-    low = value.lower()
-    plain = low.translate(LEET)
-    best = [0.0] + [math.inf] * len(value)
-
-    def offer(start: int, end: int, cost: float) -> None:
-        best[end] = min(best[end], best[start] + cost + (SEGMENT_COST if start else 0.0))
 
-    for start in range(len(value)):
-        for end in range(start + 1, len(value) + 1):  # everything tried out
-            offer(start, end, CHARACTER_COST * (end - start))
-        for end in range(start + 3, min(len(value), start + LONGEST_WORD) + 1):
+def _cost(value: str, ranks: dict[str, int], enough: float, units: dict[str, float]) -> float:
+    low = value.lower()
+    plain, size = low.translate(LEET), len(value)
+    best, furthest = [0.0] + [math.inf] * size, 0
+    tried = math.inf  # the cost up to here with a last segment of single characters
+    walk = _run_ends(size, lambda at: low[at : at + 2] in NEIGHBOURS)
+    repeats = {width: _run_ends(size - width + 1, lambda at, width=width: value[at] == value[at + width]) for width in range(1, min(LONGEST_UNIT, size // 2) + 1)}
+
+    for start in range(size):
+        if start % 16 == 0 and min(best[start : furthest + 1], default=math.inf) >= enough and tried >= enough:
+            return enough
+        here = best[start] + (SEGMENT_COST if start else 0.0)
+
+        def offer(end: int, cost: float) -> None:
+            nonlocal furthest
+            best[end], furthest = min(best[end], here + cost), max(furthest, end)
+
+        tried = min(tried, here) + CHARACTER_COST
+        best[start + 1], furthest = min(best[start + 1], tried), max(furthest, start + 1)
+        for end in range(start + 3, min(size, start + LONGEST_WORD) + 1):
             if rank := ranks.get(low[start:end]) or 2 * ranks.get(plain[start:end], 0):
-                offer(start, end, math.log10(rank) + (0.3 if value[start:end] != low[start:end] else 0.0))
+                offer(end, math.log10(rank) + (0.3 if value[start:end] != low[start:end] else 0.0))
         for found in (DATE.match(value, start), DATE.fullmatch(value, start)):
             if found:
-                offer(start, found.end(), DATE_COST)
-        end = start + 1
-        while end < len(low) and low[end - 1 : end + 1] in NEIGHBOURS:
-            end += 1
-            if end - start >= 4:
-                offer(start, end, KEY_COST + math.log10(end - start))
-        for width in range(1, (len(value) - start) // 2 + 1):
-            unit, times = value[start : start + width], 1
-            while value.startswith(unit, start + width * times):
-                times += 1
+                offer(found.end(), DATE_COST)
+        if walk[start] + 1 - start >= 4:
+            offer(walk[start] + 1, KEY_COST + math.log10(walk[start] + 1 - start))
+        for width, ends in repeats.items():
+            times = (ends[start] - start) // width + 1 if start < len(ends) else 1
             if times > 1 and width * times >= 3:
-                inner = min(CHARACTER_COST * width, math.log10(ranks.get(unit.lower(), 10**width)))
-                offer(start, start + width * times, inner + math.log10(times))
+                unit = value[start : start + width]
+                if unit not in units:
+                    units[unit] = _cost(unit, ranks, math.inf, units)
+                offer(start + width * times, units[unit] + math.log10(times))
     return best[-1]
 
 
+def _run_ends(size: int, holds) -> list[int]:
+    """For each place below ``size``, the first at or after it, up to size - 1, where ``holds`` is false."""
+    ends = [max(0, size - 1)] * max(0, size)
+    for at in range(size - 2, -1, -1):
+        ends[at] = ends[at + 1] if holds(at) else at
+    return ends
+
+
 def secret_spans(text: str, ranks: dict[str, int], least: float = LEAST_COST) -> list[tuple[int, int, int]]:
     """(start, position in KINDS, end) of every span in ``text``, in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]

@@ -117,21 +117,25 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", mo
     the same rule on both lists, block. Returns page_id, host, path, rule (host
     and path in one, or null) and verdict; URLs that no rule fits get
     ``otherwise``. Rules with a null are ignored."""
-    rules = kept(rules.dropna(subset=["host", "path", "verdict"]).filter("host <> ''").select(F.concat("host", "path").alias("key"), F.length("path").alias("size"), "verdict"))
+    rules = kept(rules.dropna(subset=["host", "path", "verdict"]).filter("host <> ''").select(
+        F.concat("host", "path").alias("key"), F.size(F.split("host", "[.]")).alias("labels"), F.length("path").alias("size"), "verdict"))
     sizes = sorted(row["size"] for row in rules.select("size").distinct().collect())  # no more than paths have lengths
-    labels = F.split("host", "[.]")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    # Only as many last labels of a host as some rule has, longest first; a host may have thousands.
+    counts = sorted((row["labels"] for row in rules.select("labels").distinct().collect()), reverse=True)
+    hosts = F.transform(F.filter(F.array(*map(F.lit, counts)).cast("array<int>"), lambda n: n <= F.col("labels")), lambda n: F.array_join(F.slice("parts", -n, n), "."))
     fitting = F.filter(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda size: size <= F.length("path"))
     keys = F.flatten(F.transform(hosts, lambda host: F.transform(fitting, lambda size: F.concat(host, F.substring("path", F.lit(1), size)))))
     # Ties keep their order, in which longer hosts come first.
     longest = F.transform(F.array_sort(F.transform(keys, lambda key, at: F.struct((-F.length(key)).alias("size"), at.alias("at"), key.alias("key")))), lambda x: x["key"])
     # Kept, as the keys refer to host and path many times over.
     judged = kept(pages.select(F.col("page_id").cast("long"), *(part.alias(name) for name, part in url_parts(F.col("url")).items())))
-    judged = kept(judged.withColumn("keys", longest))
+    judged = judged.withColumn("parts", F.split("host", "[.]")).withColumn("labels", F.size("parts"))
+    judged = kept(judged.withColumn("keys", longest).drop("parts", "labels"))
     if rules.count() > most_listed:
         return _judge_by_join(judged, rules, otherwise)
 
-    hashes = F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2")
+    # The second hash starts from another state, so keys that agree in one differ in the other.
+    hashes = F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")
     universe = judged.select(F.explode("keys").alias("key")).select(*hashes)
     cascades = [(verdict, build_cascade(rules.filter(F.col("verdict") == verdict).select(*hashes), universe)) for verdict in ("block", "allow")]
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
@@ -153,7 +157,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", mo
                 [batch["page_id"], batch["host"], batch["path"], pa.array(rule, pa.string()), pa.array(verdict, pa.string())],
                 ["page_id", "host", "path", "rule", "verdict"])
 
-    each = {"h1": F.transform("keys", lambda key: F.xxhash64(key)), "h2": F.transform("keys", lambda key: F.xxhash64(key, F.lit(1)))}
+    each = {"h1": F.transform("keys", lambda key: F.xxhash64(key)), "h2": F.transform("keys", lambda key: F.xxhash64(F.lit(1), key))}
     return map_batches(judged.withColumns(each), judge, "page_id long, host string, path string, rule string, verdict string")
 
 

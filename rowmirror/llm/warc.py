@@ -30,7 +30,8 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
 
     Of equal payloads of LEAST_REVISITED bytes or more, the one with the
     smallest page_id is stored. A null html is an empty payload, a null url an
-    empty address. page_id must not be null."""
+    empty address. A page with a null page_id is stored under a name made from its
+    content, and none refers to it."""
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2("html", 256))
     stored = (
@@ -44,8 +45,10 @@ def write_warc(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
     last = F.greatest(F.lit(0), F.floor((F.col("size") - 1) / segment_bytes)).cast("int")
     records = pages.select("*", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("part"))
     piece = F.substring("block", F.col("part") * segment_bytes + 1, F.lit(segment_bytes))
-    own = F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))
-    part = F.concat(F.lit("<urn:page:"), "page_id", F.lit(":"), F.col("part") + 1, F.lit(">"))
+    # A page without an id is named after what it holds.
+    name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("none-"), F.sha2(F.concat_ws(" ", "digest", "url"), 256)))
+    own = F.concat(F.lit("<urn:page:"), name, F.lit(">"))
+    part = F.concat(F.lit("<urn:page:"), name, F.lit(":"), F.col("part") + 1, F.lit(">"))
     address = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"), " ", "%20")
     split, later = F.col("last") > 0, F.col("part") > 0
     header = F.concat(
@@ -109,13 +112,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     what there is. Segments stored twice are used once for each first segment."""
     pieces = spark.read.option("lineSep", VERSION).text(folder).filter("value <> ''")
     head = F.substring_index("value", "\r\n\r\n", 1)
-    field = lambda name: F.nullif(F.regexp_extract("head", rf"(?im)^{name}: *([^\r\n]*)", 1), F.lit(""))
+    field = lambda name: F.nullif(F.regexp_extract("head", rf"(?imd)^{name}: *([^\r\n]*)", 1), F.lit(""))
     records = pieces.withColumn("head", head).select(
         field("WARC-Record-ID").alias("id"), field("WARC-Type").alias("type"), F.coalesce(field("WARC-Target-URI"), F.lit("")).alias("url"), field("WARC-Refers-To").alias("refers_to"),
-        field("WARC-Segment-Origin-ID").alias("origin"), field("WARC-Segment-Number").cast("int").alias("number"),
-        field("WARC-Segment-Total-Length").cast("long").alias("total"), field("Content-Length").cast("int").alias("length"),
-        F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5, field("Content-Length").cast("int")).alias("block"),
-    ).withColumn("whole", F.octet_length("block") == F.col("length"))
+        field("WARC-Segment-Origin-ID").alias("origin"), field("WARC-Segment-Number").try_cast("int").alias("number"),
+        field("WARC-Segment-Total-Length").try_cast("long").alias("total"), field("Content-Length").try_cast("int").alias("length"),
+        F.substring(F.col("value").cast("binary"), F.octet_length("head") + 5, F.coalesce(field("Content-Length").try_cast("int"), F.lit(0))).alias("block"),
+    ).withColumn("whole", F.coalesce(F.octet_length("block") == F.col("length"), F.lit(False)))
     fields = ["id", "type", "url", "refers_to", "block", "whole"]
 
     first = lambda name: F.max(F.when(F.col("number") == 1, F.col(name))).alias(name)

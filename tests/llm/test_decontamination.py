@@ -70,3 +70,13 @@ def test_finds_items_of_scripts_without_spaces(spark):
     documents = [(k, f"前文。{item}后文") for k, item in enumerate(items)] + [(9, "今天天气很好，我们去公园散步吧。")]
     found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert sorted((row["doc_id"], row["item_id"], row["coverage"]) for row in found.collect()) == [(k, k, 1.0) for k in range(3)]
+
+
+def test_shared_openings_pair_no_texts(spark):
+    """Items and documents with one opening meet only where they share more."""
+    opening = "which of the following answers to this question about the world is right"
+    item = lambda k: f"{opening} " + " ".join(f"w{k}x{j}" for j in range(20))
+    items = [(k, item(k)) for k in range(400)] + [(1000, opening)]
+    documents = [(k, f"some text {k} {item(k) if k % 100 == 0 else opening} and more of it") for k in range(2000)]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in (0, 100, 200, 300)} | {(k, 1000) for k in range(2000)}

@@ -26,3 +26,19 @@ def test_finds_most_true_neighbours_and_leaves_out_unusable_vectors(spark):
     assert right >= 0.95 * 750
     assert [r["vec_id"] for r in by_query[100]][:9] == [3, *range(101, 109)] or by_query[100][0]["vec_id"] != 3
     assert search_index(build_index(table.limit(0), 5), table, 5).count() == 0
+
+
+def test_very_long_vectors_spoil_no_other_search(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(900, 16))
+    vectors[5] *= 1e4
+    vectors[6] *= 1e20
+    vectors[7] *= 1e-9
+    table = spark.createDataFrame([(i, [float(x) for x in vector]) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found, right = {}, 0
+    for r in search_index(build_index(table, 10), table.filter("vec_id % 20 = 0"), 10).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    for query in range(0, 900, 20):
+        best = sorted((i for i in range(900) if i != query), key=lambda i: -(vectors[i] @ vectors[query]))[:10]
+        right += len(found[query] & set(best))
+    assert right >= 0.95 * 450

@@ -48,3 +48,12 @@ def test_documents_come_back_whole(spark):
         assert encoding.decode(tokens) == (text or "")
     assert filled / (256 * len(packed)) > 0.95
     assert packing.pack_tokens(documents.limit(0)).count() == 0
+
+
+def test_long_texts_get_the_ids_of_whole_texts(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        encoding = packing._encoding(ranks.read())
+    text = "word\n\n\n" * 20_000
+    rows = packing.pack_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), length=1 << 20).collect()
+    tokens = np.frombuffer(rows[0]["tokens"], "<u2")[: rows[0]["segment_ends"][-1] - 1]
+    assert tokens.tolist() == encoding.encode_ordinary(text)

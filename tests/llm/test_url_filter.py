@@ -45,3 +45,12 @@ def test_cascades_are_exact_for_all_known_keys(spark):
         inside, every = (spark.createDataFrame([tuple(map(int, key)) for key in part], "h1 long, h2 long") for part in (keys[:listed], keys))
         found = is_listed(build_cascade(inside, every), keys.view(np.uint64))
         assert found.tolist() == [k < listed for k in range(400)]
+
+
+def test_keys_that_share_a_hash_and_hosts_of_many_labels(spark):
+    """The first host is unlike any rule, but its second hash follows from the first."""
+    urls = ['http://2apjris6m!}&/"Awx', "http://" + "a." * 16_000 + "example.org/es/1", "http://" + "." * 3000 + "b.com/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    found = {r["page_id"]: tuple(r)[1:] for r in filter_urls(pages, rules).collect()}
+    assert found == {i: expected(url) for i, url in enumerate(urls)}

@@ -45,3 +45,16 @@ def test_chunked_framing():
     assert unframed(head + b"3\r\nabc\r\n9\r\nab") == (b"abc", False)
     assert unframed(b"HTTP/1.1 200 OK\r\n\r\n3\r\nabc") == (b"3\r\nabc", True)
     assert unframed(head) == (b"", False)
+
+
+def test_urls_cannot_forge_header_fields(spark, tmp_path):
+    """Characters that some readers take for the end of a line, and pages without an id."""
+    html = "x" * 500
+    pages = [(k, f"http://a/{mark}Content-Length:3{mark}WARC-Refers-To:<urn:page:7>{mark}WARC-Segment-Number: many", html + str(k)) for k, mark in enumerate("\u2028\u0085\x0b\r\n")]
+    pages += [(None, "http://none/", html), (None, "http://none/2", "y" * 40_000), (50, "http://b/", html)]
+    write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/all")
+    records = read_warc(spark, f"{tmp_path}/all").collect()
+    assert all(r["whole"] and r["refers_to"] is None for r in records if r["type"] == "response")
+    assert sorted(len(r["payload"]) for r in records) == sorted(len(page[2]) for page in pages)
+    named = {r["id"] for r in records}
+    assert len(named) == len(pages) and {f"<urn:page:{k}>" for k in (0, 1, 2, 3, 4, 50)} <= named
