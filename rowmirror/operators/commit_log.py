@@ -13,14 +13,13 @@ this one.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmirror.operators.keyed import KEY, TABLE_COLUMNS, VALUES
-from rowmirror.operators.store import path_exists
+from rowmirror.operators.store import path_exists, publish
 
 VALUE_TYPES = "ts bigint, rider string, driver string, begin_lat double, begin_lon double, end_lat double, end_lon double, fare double"
 VERSION = f"struct<{VALUE_TYPES.replace(' ', ':').replace(',:', ',')}>"
@@ -119,17 +118,8 @@ class KeyedTable:
         return [{"version": version, "commit_no": number, "write": write, **zero, **found.get(p, {}), "partition_path": p} for p in partitions]
 
     def _publish(self, entries: list[dict], version: int) -> None:
-        """Make a commit visible: the log file gets its name only once it is whole.
+        """Make a commit visible.
 
         Fails if another writer published this version first; the commit is then
         not in the table, and applying it again puts it on top of the other one."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = lambda name: jvm.org.apache.hadoop.fs.Path(f"{self.path}/_log/{name}")
-        draft, final = path(f".{uuid.uuid4().hex}"), path(f"{version:020d}.json")
-        out = draft.getFileSystem(hadoop).create(draft, False)
-        out.write("".join(json.dumps(entry) + "\n" for entry in entries).encode())
-        out.close()
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), hadoop)
-        # Without options, an existing file is not replaced.
-        context.rename(draft, final, self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
+        publish(self.spark, f"{self.path}/_log/{version:020d}.json", entries)

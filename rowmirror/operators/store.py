@@ -9,6 +9,7 @@ also registered in the Spark catalog with its comments and key.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,21 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [f.getPath().toString() for f in found or [] if f.isDirectory()]
 
 
+def publish(spark: SparkSession, path: str, rows: list[dict]) -> None:
+    """Write ``rows`` as a file of JSON lines that gets its name only once it is whole.
+
+    Fails if there is a file of that name, so of several writers one succeeds."""
+    hadoop, fs = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = path.rpartition("/")[0]
+    draft, final = fs.Path(f"{folder}/.{uuid.uuid4().hex}"), fs.Path(path)
+    out = draft.getFileSystem(hadoop).create(draft, False)
+    out.write("".join(json.dumps(row) + "\n" for row in rows).encode())
+    out.close()
+    # Without options, an existing file is not replaced.
+    options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    fs.FileContext.getFileContext(final.toUri(), hadoop).rename(draft, final, options)
+
+
 def definitions_path(root: str) -> str:
     return f"{root}/_definitions"
 
