@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowmirror.functions.dates import age_label
@@ -36,6 +36,8 @@ from rowmirror.storage import run_folder, written
 LOG = logging.getLogger(__name__)
 
 AS_OF = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
+#: Changes that land later than this after their commit are late; tables without a change for longer than this are stale.
+LATE_MS, STALE_SECONDS = 3_600_000, 3600
 EVENT_COLUMNS = ["target", "db", "tbl", "op", "file_no", "pos", "row"]
 
 
@@ -252,16 +254,20 @@ def _utc_hour(ms):
     return F.timestamp_millis(hour_ms)
 
 
+def landing_lag() -> Column:
+    """Milliseconds from an event's commit to the first landing of its message."""
+    return F.floor(F.unix_micros("first_captured_at") / F.lit(1000)).cast("bigint") - F.col("src_ts_ms")
+
+
 def _lag_rows(log: ChangeLog) -> DataFrame:
     rows = log.rows.where(
         (F.col("snapshot") == "false") & F.col("db").isNotNull() & F.col("tbl").isNotNull()
     )
-    land_ms = F.floor(F.unix_micros("first_captured_at") / F.lit(1000)).cast("bigint")
     return rows.select(
         "target",
         "src_ts_ms",
         (F.col("ts_ms") - F.col("src_ts_ms")).alias("capture_lag"),
-        (land_ms - F.col("src_ts_ms")).alias("land_lag"),
+        landing_lag().alias("land_lag"),
     )
 
 
@@ -272,7 +278,7 @@ def replication_lag(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.max("capture_lag").alias("max_capture_lag_ms"),
         F.max("land_lag").alias("max_land_lag_ms"),
-        F.count_if(F.col("land_lag") > 3_600_000).alias("late"),
+        F.count_if(F.col("land_lag") > LATE_MS).alias("late"),
     )
 
 
@@ -304,7 +310,7 @@ def table_freshness(spark: SparkSession, tables: str, as_of: dt.datetime = AS_OF
         "target",
         F.timestamp_millis("ms").alias("last_commit"),
         stale.alias("stale_seconds"),
-        (stale > 3600).alias("stale"),
+        (stale > STALE_SECONDS).alias("stale"),
     )
 
 
@@ -329,7 +335,7 @@ def freshness_by_hour(spark: SparkSession, tables: str) -> DataFrame:
         F.timestamp_millis(F.col("h") * F.lit(3_600_000)).alias("hour"),
         F.timestamp_millis("newest").alias("last_commit"),
         stale.cast("bigint").alias("stale_seconds"),
-        (stale.cast("bigint") > 3600).alias("stale"),
+        (stale.cast("bigint") > STALE_SECONDS).alias("stale"),
     )
 
 
