@@ -72,6 +72,13 @@ def test_each_commit_applies_to_the_table_as_stored(spark):
     assert not any(day == "2024/03/01" for _, day in state(table)[0])
 
 
+def test_many_waiting_commits_make_few_versions(spark):
+    rows, table = random_commits(seed=3, commits=39), new_table(spark)
+    table.apply(spark.createDataFrame(rows, TRIP_COMMITS))
+    assert state(table) == replay(rows)
+    assert table.log().select("version").distinct().count() == 7
+
+
 @pytest.mark.parametrize("step", ["_write", "_publish"])
 def test_a_failed_commit_leaves_the_last_version(spark, monkeypatch, step):
     rows, table = random_commits(seed=8, commits=4), new_table(spark)
