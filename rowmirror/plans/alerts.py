@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmirror.operators.conform import check_images
+from rowmirror.operators.messages import decode_messages
 from rowmirror.operators.routing import with_status
 from rowmirror.operators.store import path_exists
 from rowmirror.plans.changelog import ChangeLog
@@ -29,14 +30,11 @@ def find_troubles(log: ChangeLog, as_of: dt.datetime = AS_OF) -> DataFrame:
     recent change. Messages without a table count for a NULL target.
 
     All but the lost changes are counted in one pass over the log."""
-    events = check_images(with_status(log.decoded, log.registry), log.schema_maps)
-    is_row, routed, live = F.col("kind") == "row", F.col("status") == "ok", F.col("snapshot") == "false"
-    unfit = is_row & routed & F.col("op").isin("r", "c", "u") & F.col("reason").isNotNull()
-    counts = events.groupBy("target").agg(
-        F.count_if(F.col("kind").isNull() | unfit).alias("rejected"),
-        F.count_if(is_row & ~F.coalesce(routed, F.lit(False))).alias("unmatched"),
-        F.count_if(is_row & live & F.col("db").isNotNull() & F.col("tbl").isNotNull() & (landing_lag() > LATE_MS)).alias("late"),
-        F.max(F.when(is_row & routed & live, F.col("src_ts_ms"))).alias("last_ms"),
+    counts = _distinct_events(log).groupBy("target").agg(
+        F.count_if("rejected").alias("rejected"),
+        F.count_if("unmatched").alias("unmatched"),
+        F.count_if(F.col("is_change") & (landing_lag() > LATE_MS)).alias("late"),
+        F.max(F.when(F.col("is_change") & F.col("routed"), F.col("src_ts_ms"))).alias("last_ms"),
     )
     age = ((F.lit(int(as_of.timestamp() * 1000)) - F.col("last_ms")) / 1000).cast("bigint")
     stale = F.coalesce(age > STALE_SECONDS, F.lit(False)).cast("bigint")
@@ -48,6 +46,23 @@ def find_troubles(log: ChangeLog, as_of: dt.datetime = AS_OF) -> DataFrame:
         lost.select("target", F.lit("lost").alias("kind"), "events", never.alias("last_commit")))
 
 
+def _distinct_events(log: ChangeLog) -> DataFrame:
+    """What counts about each distinct message. Copies are alike, so each is checked where
+    it is read, and the copies of a message then meet without its row images."""
+    landed = log.messages.where(F.col("value").isNotNull()).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    events = check_images(with_status(decode_messages(landed), log.registry), log.schema_maps)
+    is_row, routed = F.coalesce(F.col("kind") == "row", F.lit(False)), F.coalesce(F.col("status") == "ok", F.lit(False))
+    unfit = is_row & routed & F.col("op").isin("r", "c", "u") & F.col("reason").isNotNull()
+    found = events.select(
+        "digest", "target", "src_ts_ms", "captured_at", routed.alias("routed"),
+        (F.col("kind").isNull() | unfit).alias("rejected"),
+        (is_row & ~routed).alias("unmatched"),
+        (is_row & (F.col("snapshot") == "false") & F.col("target").isNotNull()).alias("is_change"),
+    )
+    same = [c for c in found.columns if c != "captured_at"]
+    return found.groupBy(*same).agg(F.min("captured_at").alias("first_captured_at"))
+
+
 def raise_new(troubles: DataFrame, path: str) -> DataFrame:
     """Add to the alert table at ``path`` the troubles it doesn't tell of yet, and return those.
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rowmirror.plans import history_jobs, log_jobs
+from rowmirror.plans import alerts, history_jobs, log_jobs
 from rowmirror.plans.alerts import find_troubles, raise_alerts, raise_new
 from rowmirror.plans.changelog import ChangeLog
 from rowmirror.sources.tables import read_messages
@@ -28,6 +28,16 @@ def test_alerts_equal_reports_and_are_raised_once(spark, data_dir, name):
     assert raise_alerts(spark, folder, path).count() == 0
 
 
+def test_copies_count_once_and_meet_without_images(spark, small):
+    messages = read_messages(spark, small)
+    later = messages.withColumns({"msg_offset": F.col("msg_offset") + 10**9, "captured_at": F.col("captured_at") + F.expr("interval 9 days")})
+    twice = ChangeLog(spark, small, messages=messages.unionByName(later))
+    counts = lambda log: {tuple(r) for r in find_troubles(log).collect()}
+    assert counts(twice) == counts(ChangeLog(spark, small))
+    shuffled = alerts._distinct_events(twice)._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning(digest")
+    assert shuffled[1] and "Exchange" not in shuffled[0] and "SortAggregate" not in shuffled[0] + shuffled[2]
+
+
 def test_only_growth_is_raised_again(spark, small):
     path, messages = run_folder(spark, "alerts"), read_messages(spark, small)
     # Made up for this test: a message that is no JSON object.
